@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from cellwright.functions.text import strip_unicode
 from cellwright.operators import behavior, bulk, cells, envelopes, files, scanned, tracking
 from cellwright.operators import recommend as rec
-from cellwright.sources.tables import read_table
+from cellwright.operators import registry as registry_ops
+from cellwright.session import fresh_work_dir, join_path
+from cellwright.sources.tables import MESSAGE_SCHEMA, read_table, stream_table
+from cellwright.streaming.behavior_ingest import BehaviorIngest
+from cellwright.streaming.sensor_ingest import SensorIngest
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -305,3 +309,63 @@ def bulk_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     return bulk.load_result(bulk_parse(spark, folder))
+
+
+# Registry and streams ----------------------------------------------------------------------
+# These run a job into a fresh folder under the session's shared folder and
+# return a DataFrame over what it wrote.
+
+def _register_listed_files(spark: SparkSession, folder: str, registry: str) -> DataFrame:
+    classified = _classified(spark, folder)
+    manifest_rows = files.manifest(classified)
+    counts = files.manifest_counts(_table(spark, folder, "sensor_files"), classified,
+                                   manifest_rows)
+    return registry_ops.register(spark, registry, counts, manifest_rows)
+
+
+def manifest_register(spark: SparkSession, folder: str) -> DataFrame:
+    registry = fresh_work_dir(spark, "manifest-registry")
+    _register_listed_files(spark, folder, registry)
+    return registry_ops.read_registrations(spark, registry).select(
+        "filename", "manifest_version", "expected", "open")
+
+
+def _run_behavior_ingest(spark: SparkSession, folder: str) -> BehaviorIngest:
+    root = fresh_work_dir(spark, "behavior-ingest")
+    job = BehaviorIngest(join_path(root, "tables"))
+    stream = stream_table(spark, folder, "behavior_messages", MESSAGE_SCHEMA)
+    job.start(stream, join_path(root, "checkpoint"), {"availableNow": True}).awaitTermination()
+    return job
+
+
+def behavior_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    job = _run_behavior_ingest(spark, folder)
+    return job.cells(spark).select("topic", "partition", "offset", "rowkey", "family",
+                                   "qualifier", "value")
+
+
+def _run_sensor_ingest(spark: SparkSession, folder: str) -> SensorIngest:
+    root = fresh_work_dir(spark, "sensor-ingest")
+    registry = join_path(root, "registry")
+    _register_listed_files(spark, folder, registry)
+    job = SensorIngest(join_path(root, "tables"), registry)
+    stream = stream_table(spark, folder, "sensor_messages", MESSAGE_SCHEMA)
+    job.start(stream, join_path(root, "checkpoint"), {"availableNow": True}).awaitTermination()
+    return job
+
+
+def sensor_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return _run_sensor_ingest(spark, folder).final_cells(spark)
+
+
+def batch_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return _run_sensor_ingest(spark, folder).progress(spark) \
+        .select("batch_id", "filename", "acked")
+
+
+def stream_to_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    job = _run_behavior_ingest(spark, folder)
+    stored = job.cells(spark).select("tablename", "rowkey", "family", "qualifier", "value",
+                                     "version")
+    ratings = cells.stored_ratings(stored)
+    return rec.format_recommendations(_trained(ratings)[0])
