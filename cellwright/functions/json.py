@@ -61,3 +61,13 @@ def first_data_key(text: Column) -> Column:
     """The first key of the top-level ``data`` object in text order (null if none)."""
     parsed = F.from_json(text, "struct<data: map<string,string>>")
     return F.get(F.map_keys(parsed["data"]), 0)
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a function of one Column).
+
+    Catalyst inlines a derived column into every filter that reads it, so a
+    parse read by several checks would run several times; binding it as a
+    lambda variable keeps it to one evaluation per expression.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

@@ -5,35 +5,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode whitespace as str.strip() understands it: the White_Space characters plus
-# the ASCII separators 0x1C-0x1F. Byte 0x01 is not whitespace.
-UNICODE_SPACE_CLASS = (
-    r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+# Unicode whitespace as str.strip() understands it: tab, LF, VT, FF, CR, the
+# separators 0x1C-0x1F, space, NEL, no-break space, ogham space mark, U+2000 to
+# U+200A, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space. Byte 0x01 is not whitespace.
+UNICODE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_STRIP_PATTERN = f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$"
 
 # Control characters and space (U+0000 to U+0020), trimmed around whole numbers.
-_LOW_CHARS_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+LOW_CHARS = "".join(chr(c) for c in range(0x21))
 
-# JSON's insignificant whitespace, which may surround a value.
-_ASCII_SPACE_PATTERN = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+# JSON's insignificant whitespace plus FF and VT, which may surround a reading.
+ASCII_SPACE = " \t\n\r\x0c\x0b"
 
 BYTE_ORDER_MARK = "\ufeff"
 
 
 def strip_unicode(col: Column) -> Column:
     """Remove leading and trailing Unicode whitespace; inner characters stay."""
-    return F.regexp_replace(col, _STRIP_PATTERN, "")
+    return F.trim(col, F.lit(UNICODE_SPACE))
 
 
 def strip_low_chars(col: Column) -> Column:
     """Remove characters up to U+0020 at either end."""
-    return F.regexp_replace(col, _LOW_CHARS_PATTERN, "")
+    return F.trim(col, F.lit(LOW_CHARS))
 
 
 def strip_ascii_space(col: Column) -> Column:
     """Remove ASCII whitespace at either end."""
-    return F.regexp_replace(col, _ASCII_SPACE_PATTERN, "")
+    return F.trim(col, F.lit(ASCII_SPACE))
 
 
 def utf8_text(value: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwright.functions.json import (all_strings, as_object_map, field, json_object,
+from cellwright.functions.json import (all_strings, as_object_map, field, json_object, let,
                                        string_field)
 from cellwright.functions.text import utf8_text
 
@@ -36,6 +36,39 @@ def _valid_column_name(name):
     return (F.size(parts) == 2) & (F.get(parts, 0) != "")
 
 
+def _verdict(obj):
+    """Everything decided from one parsed message, as a single struct.
+
+    Fields: json_filename, json_tablename (string fields of any parsable message),
+    data_keys, reason (JSON-level reject reason or null), rowkey, cells, columns.
+    """
+    filename = string_field(obj, "filename")
+    tablename = string_field(obj, "tablename")
+
+    def with_data(data):
+        rowkey = F.get(F.map_keys(data), 0)
+
+        def with_row(row):
+            cells_ok = (row.isNotNull() & all_strings(row)
+                        & F.forall(F.map_keys(row), _valid_column_name))
+            reason = (F.when(obj.isNull(), F.lit(REJECT_JSON))
+                      .when(filename.isNull() | tablename.isNull() | data.isNull(),
+                            F.lit(REJECT_MISSING))
+                      .when(F.size(data) != 1, F.lit(REJECT_ROW_COUNT))
+                      .when(~cells_ok, F.lit(REJECT_CELLS))
+                      .when(~tablename.rlike(TABLE_NAME_PATTERN), F.lit(REJECT_TABLE)))
+            return F.struct(
+                filename.alias("json_filename"), tablename.alias("json_tablename"),
+                F.map_keys(data).alias("data_keys"), reason.alias("reason"),
+                rowkey.alias("rowkey"), F.size(row).cast("int").alias("cells"),
+                F.transform_values(row, lambda _, v: F.variant_get(v, "$", "string"))
+                .alias("columns"))
+
+        return let(as_object_map(F.try_element_at(data, rowkey)), with_row)
+
+    return let(as_object_map(field(obj, "data")), with_data)
+
+
 def parse_envelopes(messages: DataFrame) -> DataFrame:
     """Validate messages (one row each) as envelopes.
 
@@ -43,41 +76,26 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
     (map of column name to string value) and ``reject_reason``; accepted rows
     have a null reason, rejected rows null envelope fields. ``json_filename`` and
     ``json_tablename`` keep the string fields of any parsable message, and
-    ``data_keys`` the keys of its data object, for diagnosing rejects.
+    ``data_keys`` the keys of its data object, for diagnosing rejects. Each
+    message is parsed once, in one expression, however many filters read it.
     """
     text = utf8_text(F.col("value"))
-    parsed = messages.withColumn("_json", json_object(text)).withColumns({
-        "_text_ok": text.isNotNull(),
-        "json_filename": string_field(F.col("_json"), "filename"),
-        "json_tablename": string_field(F.col("_json"), "tablename"),
-        "_data": as_object_map(field(F.col("_json"), "data")),
-    })
-    data = F.col("_data")
-    rowkey = F.get(F.map_keys(data), 0)
-    row_columns = as_object_map(F.try_element_at(data, rowkey))
-    parsed = parsed.withColumns({"_rowkey": rowkey, "_row": row_columns})
-    row = F.col("_row")
-    cells_ok = (row.isNotNull() & all_strings(row)
-                & F.forall(F.map_keys(row), _valid_column_name))
+    verdict = let(json_object(text), _verdict)
     reason = (F.when(F.col("value").isNull(), F.lit(REJECT_NULL))
-              .when(~F.col("_text_ok"), F.lit(REJECT_UTF8))
-              .when(F.col("_json").isNull(), F.lit(REJECT_JSON))
-              .when(F.col("json_filename").isNull() | F.col("json_tablename").isNull()
-                    | data.isNull(), F.lit(REJECT_MISSING))
-              .when(F.size(data) != 1, F.lit(REJECT_ROW_COUNT))
-              .when(~cells_ok, F.lit(REJECT_CELLS))
-              .when(~F.col("json_tablename").rlike(TABLE_NAME_PATTERN), F.lit(REJECT_TABLE)))
-    parsed = parsed.withColumn("reject_reason", reason)
+              .when(text.isNull(), F.lit(REJECT_UTF8))
+              .otherwise(F.col("_v.reason")))
+    parsed = messages.withColumn("_v", verdict).withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
-    return (parsed.withColumns({
-        "filename": F.when(ok, F.col("json_filename")),
-        "tablename": F.when(ok, F.col("json_tablename")),
-        "rowkey": F.when(ok, F.col("_rowkey")),
-        "cells": F.when(ok, F.size(row)).cast("int"),
-        "columns": F.when(ok, F.try_variant_get(F.try_element_at(data, F.col("_rowkey")), "$",
-                                                "map<string,string>")),
-        "data_keys": F.map_keys(data),
-    }).drop("_json", "_text_ok", "_data", "_rowkey", "_row"))
+    return parsed.withColumns({
+        "filename": F.when(ok, F.col("_v.json_filename")),
+        "tablename": F.when(ok, F.col("_v.json_tablename")),
+        "rowkey": F.when(ok, F.col("_v.rowkey")),
+        "cells": F.when(ok, F.col("_v.cells")),
+        "columns": F.when(ok, F.col("_v.columns")),
+        "json_filename": F.col("_v.json_filename"),
+        "json_tablename": F.col("_v.json_tablename"),
+        "data_keys": F.col("_v.data_keys"),
+    }).drop("_v")
 
 
 def envelope_records(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwright.functions.json import as_object_map, field, first_data_key, json_object
+from cellwright.functions.json import as_object_map, field, first_data_key, json_object, let
 from cellwright.functions.text import strip_unicode
 
 SENSOR_TABLE_PREFIX = "vib:"
@@ -30,18 +30,29 @@ def scan_lines(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its status: blank, a reject reason, or publishable with its row key."""
+    """Every line with its status: blank, a reject reason, or publishable with its row key.
+
+    Status and row key come from one expression that parses the line once, so
+    filters on the status do not repeat the parse.
+    """
     stripped = lines.select("filename", "line_no", strip_unicode(F.col("line")).alias("line"))
-    obj = json_object(F.col("line"))
-    data = as_object_map(field(obj, "data"))
-    status = (F.when(F.col("line") == "", F.lit(LINE_BLANK))
-              .when(obj.isNull(), F.lit(REJECT_JSON))
-              .when(data.isNull(), F.lit(REJECT_NO_DATA))
-              .when(F.size(data) == 0, F.lit(REJECT_EMPTY_DATA))
-              .otherwise(F.lit(LINE_PUBLISHABLE)))
-    classified = stripped.withColumn("status", status)
-    return classified.withColumn(
-        "rowkey", F.when(F.col("status") == LINE_PUBLISHABLE, first_data_key(F.col("line"))))
+
+    def with_data(data, obj):
+        status = (F.when(obj.isNull(), F.lit(REJECT_JSON))
+                  .when(data.isNull(), F.lit(REJECT_NO_DATA))
+                  .when(F.size(data) == 0, F.lit(REJECT_EMPTY_DATA))
+                  .otherwise(F.lit(LINE_PUBLISHABLE)))
+        return F.struct(status.alias("status"),
+                        F.when(status == LINE_PUBLISHABLE, first_data_key(F.col("line")))
+                        .alias("rowkey"))
+
+    verdict = let(json_object(F.col("line")),
+                  lambda obj: let(as_object_map(field(obj, "data")),
+                                  lambda data: with_data(data, obj)))
+    blank = F.struct(F.lit(LINE_BLANK).alias("status"), F.lit(None).cast("string").alias("rowkey"))
+    classified = stripped.withColumn("_v", F.when(F.col("line") == "", blank).otherwise(verdict))
+    return classified.select("filename", "line_no", "line", F.col("_v.status").alias("status"),
+                             F.col("_v.rowkey").alias("rowkey"))
 
 
 def listed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
