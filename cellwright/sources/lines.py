@@ -6,23 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_line_files(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files under ``path``, blank lines included.
 
-    Columns: ``filename`` (the file path, made relative to ``relative_to`` when
-    given), ``line_order`` (increasing with the line's position in its file) and
-    ``line``. A file split keeps its lines in order inside one task, and splits
-    are ordered by their start, so (split start, position in task) orders a file.
+    Columns: ``filename`` (the file's path), ``line_order`` (increasing with the
+    line's position in its file) and ``line``. A file split keeps its lines in
+    order inside one task and splits are ordered by their start, so (split start,
+    position in task) orders the lines of a file.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
-    name = F.col("_metadata.file_path")
-    if relative_to:
-        prefix = relative_to.rstrip("/") + "/"
-        at = F.locate(prefix, name)
-        name = F.when(at > 0, F.expr(f"substring(_metadata.file_path, locate('{prefix}', "
-                                     f"_metadata.file_path) + {len(prefix)})")).otherwise(name)
     return raw.select(
-        name.alias("filename"),
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-        .alias("line_order"),
+        F.col("_metadata.file_path").alias("filename"),
+        F.struct(F.col("_metadata.file_block_start").alias("split_start"),
+                 F.monotonically_increasing_id().alias("position")).alias("line_order"),
         F.col("value").alias("line"))

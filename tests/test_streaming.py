@@ -126,3 +126,20 @@ def test_sensor_ingest_matches_batch_queries(spark, scratch_dir):
     again = job.completion_status(spark).where(F.col("filename") == done[0]).first()
     assert again.pending == again.expected and not again.complete
     assert regs.count() > 0
+
+
+def test_sensor_ingest_replayed_batch_changes_nothing(spark, scratch_dir):
+    folder = table_folder("sf0.001")
+    source = split_messages("sensor_messages", os.path.join(scratch_dir, "in"), 2)
+    registry = os.path.join(scratch_dir, "registry")
+    queries._register_listed_files(spark, folder, registry)
+    job = SensorIngest(os.path.join(scratch_dir, "tables"), registry)
+    stream = message_files_stream(spark, source, max_files_per_trigger=1)
+    job.start(stream, os.path.join(scratch_dir, "checkpoint"),
+              {"availableNow": True}).awaitTermination()
+    before = (spark_rows(job.final_cells(spark)), spark_rows(job.completion_status(spark)),
+              spark_rows(job.acks(spark)))
+    job.process_batch(spark.read.parquet(os.path.join(source, "part-000.parquet")), 0)
+    after = (spark_rows(job.final_cells(spark)), spark_rows(job.completion_status(spark)),
+             spark_rows(job.acks(spark)))
+    assert before == after
