@@ -119,14 +119,25 @@ def sensor_readings(current: DataFrame) -> DataFrame:
 
 
 def envelopes_from_cells(current: DataFrame) -> DataFrame:
-    """Pack each row's current cells into ``{"data": {rowkey: {"family:qualifier": value}}}``."""
+    """Pack each row's current cells into ``{"data": {rowkey: {"family:qualifier": value}}}``.
+
+    Two cells can render to the same name (family ``a:b`` with qualifier ``c``, and
+    family ``a`` with qualifier ``b:c``); the one with the greater family is kept,
+    inside the row's own array, so a JSON object never repeats a key.
+    """
     per_row = current.repartition("tablename", "rowkey")
-    packed = (per_row.groupBy("tablename", "rowkey")
-              .agg(F.map_from_entries(F.collect_list(F.struct(
-                  F.concat_ws(":", "family", "qualifier"), F.col("value")))).alias("_columns")))
-    return packed.select(
+    collected = per_row.groupBy("tablename", "rowkey").agg(
+        F.sort_array(F.collect_list(F.struct(
+            F.concat_ws(":", "family", "qualifier").alias("name"), F.col("family"),
+            F.col("value")))).alias("_cells"))
+    cells = F.col("_cells")
+    last_of_name = F.filter(cells, lambda c, i: (i == F.size(cells) - 1)
+                            | (F.get(cells, i + 1)["name"] != c["name"]))
+    columns = F.map_from_entries(F.transform(last_of_name,
+                                             lambda c: F.struct(c["name"], c["value"])))
+    return collected.select(
         "tablename", "rowkey",
-        F.to_json(F.struct(F.create_map(F.col("rowkey"), F.col("_columns")).alias("data")))
+        F.to_json(F.struct(F.create_map(F.col("rowkey"), columns).alias("data")))
         .alias("envelope"))
 
 

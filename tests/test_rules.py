@@ -208,3 +208,20 @@ def test_sequence_numbering_spreads_over_partitions(spark):
         .executedPlan().toString()
     assert "rangepartitioning" in plan.lower()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_envelope_build_repeated_names_and_whole_table(spark):
+    schema = "tablename string, rowkey string, family string, qualifier string, value string, version bigint"
+    rows = [("vib:m1", "k", "a:b", "c", "1", 1), ("vib:m1", "k", "a", "b:c", "2", 1),
+            ("vib:m1", "k", "INFO", "x", "3", 1), ("vib:m1", "k", "INFO", "x", "4", 2)]
+    got = cells.envelopes_from_cells(cells.latest_cells(spark.createDataFrame(rows, schema)))
+    assert json.loads(got.first().envelope) == {"data": {"k": {"a:b:c": "1", "INFO:x": "4"}}}
+
+    folder = table_folder("sf0.001")
+    latest = queries.cell_latest(spark, folder).where(F.col("tablename").startswith("vib:"))
+    want = {}
+    for r in latest.collect():
+        want.setdefault((r.tablename, r.rowkey), {})[f"{r.family}:{r.qualifier}"] = r.value
+    built = {(r.tablename, r.rowkey): json.loads(r.envelope)
+             for r in queries.envelope_build(spark, folder).collect()}
+    assert built == {k: {"data": {k[1]: v}} for k, v in want.items()}
