@@ -8,9 +8,9 @@ from operator import mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwright.llm.tables import boxed, unboxed, whole_text
+from cellwright.llm.tables import boxed, column, unboxed, whole_text
 
-OTHER = "*"
+OTHER, MOST_FACTOR = "*", 1e3
 Targets = dict[str, dict[str, float]]
 
 
@@ -24,40 +24,79 @@ def token_count(text: Column) -> Column:
     return F.regexp_count(whole_text(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
-def rake(cells: dict[tuple, float], targets: list[dict[str, float]], rounds: int = 200,
-         tolerance: float = 1e-9) -> list[dict[str, float]]:
+def rake(cells: dict[tuple, float], targets: list[dict[str, float]], keep: float,
+         rounds: int = 300, tolerance: float = 1e-9) -> list[dict[str, float]]:
     """Iterative proportional fitting: one factor per category of each dimension.
 
-    Multiplying every cell by its factors gives the target shares in all
-    dimensions. Categories without any tokens leave their share to the others.
+    The product of a cell's factors, at most 1, is its sampling probability. Raked
+    this way, the sample holds ``keep`` of all tokens in the target shares of every
+    dimension. A category without enough tokens for its share is kept whole, and
+    the others of its dimension make up for it.
     """
-    total = sum(cells.values())
+    needs = [reachable(target, cells, d, keep) for d, target in enumerate(targets)]
     factors = [dict.fromkeys(t, 1.0) for t in targets]
     for _ in range(rounds):
         change = 0.0
-        for d, target in enumerate(targets):
-            now = dict.fromkeys(target, 0.0)
+        for d, need in enumerate(needs):
+            now = dict.fromkeys(need, 0.0)
             for cell, tokens in cells.items():
-                now[cell[d]] += tokens * reduce(mul, (f[c] for f, c in zip(factors, cell)))
-            supplied = sum(share for c, share in target.items() if now[c] > 0) or 1.0
-            for c, share in target.items():
+                now[cell[d]] += tokens * probability(factors, cell)
+            for c, tokens in need.items():
                 if now[c] > 0:
-                    step = share / supplied * total / now[c]
-                    factors[d][c] *= step
-                    change = max(change, abs(step - 1))
+                    before = factors[d][c]
+                    factors[d][c] = min(MOST_FACTOR, before * tokens / now[c])
+                    change = max(change, abs(factors[d][c] / before - 1))
         if change < tolerance:
             break
     return factors
 
 
-def mix_documents(docs: DataFrame, targets: Targets, tokens: str = "tokens", key: str = "doc_id",
-                  seed: int = 17) -> DataFrame:
+def reachable(target: dict[str, float], cells: dict[tuple, float], d: int, keep: float) -> dict[str, float]:
+    """Tokens to keep of each category: its share, or all it has and more of the others."""
+    supply = dict.fromkeys(target, 0.0)
+    for cell, tokens in cells.items():
+        supply[cell[d]] += tokens
+    left, need, open_ = keep * sum(supply.values()), {}, {c for c in target if target[c] > 0}
+    while open_:
+        scale = left / sum(target[c] for c in open_)
+        short = {c for c in open_ if target[c] * scale >= supply[c]}
+        need |= {c: supply[c] if short else target[c] * scale for c in short or open_}
+        left -= sum(supply[c] for c in short)
+        open_ = open_ - short if short else set()
+    return dict.fromkeys(target, 0.0) | need
+
+
+def probability(factors: list[dict[str, float]], cell: tuple) -> float:
+    return min(1.0, reduce(mul, (f[c] for f, c in zip(factors, cell))))
+
+
+def tempered_targets(docs: DataFrame, columns: list[str], exponent: float = 0.7, tokens: str = "tokens",
+                     least: float = 0.01) -> Targets:
+    """Shares proportional to a power of the present ones, so that large values give way to small ones.
+
+    Values with less than ``least`` of all tokens are pooled, so at most 1 / ``least`` are listed.
+    """
+    targets = {}
+    for name in columns:
+        sums = docs.groupBy(column(name).cast("string").alias("value")).agg(F.sum(column(tokens)).alias("tokens"))
+        total = sums.agg(F.sum("tokens")).first()[0] or 0
+        listed = dict(sums.where(F.col("value").isNotNull() & (F.col("tokens") >= least * total)
+                                 & (F.col("tokens") > 0)).collect())
+        pooled = {OTHER: total - sum(listed.values())} if total > sum(listed.values()) else {}
+        powers = {c: (n / total) ** exponent for c, n in {**listed, **pooled}.items()}
+        targets[name] = {c: p / sum(powers.values()) for c, p in powers.items()}
+    return targets
+
+
+def mix_documents(docs: DataFrame, targets: Targets, keep: float = 0.8, tokens: str = "tokens",
+                  key: str = "doc_id", seed: int = 17) -> DataFrame:
     """Sample rows so that expected token shares meet ``targets``; adds ``probability``.
 
     ``targets`` maps a column to shares by value; ``*`` stands for all other values
     and null, and takes what the listed shares leave. Token sums by combination of
     listed values, a number fixed by the targets, are raked to all shares at once.
-    Probabilities are scaled so that the scarcest combination is kept whole.
+    The sample aims at ``keep`` of all tokens; values too rare for their share are
+    kept whole.
 
     Each row draws by a hash of its key and columns, so reruns agree; identical
     rows share their draw. Null or zero tokens weigh nothing but are sampled like
@@ -72,9 +111,9 @@ def mix_documents(docs: DataFrame, targets: Targets, tokens: str = "tokens", key
     rows = boxed(docs).select("row", *[g.alias(n) for g, n in zip(groups, names)])
     sums = rows.groupBy(*names).agg(F.sum(own[tokens]).alias("tokens")).collect()
     cells = {tuple(r[:-1]): float(r[-1]) for r in sums if r[-1]}
-    factors = rake(cells, shares)
-    most = max((reduce(mul, (f[c] for f, c in zip(factors, cell))) for cell in cells), default=1.0)
-    chance = reduce(mul, (F.element_at(F.create_map(*[F.lit(x) for pair in f.items() for x in pair]),
-                                       F.col(n)) for f, n in zip(factors, names))) / F.lit(most)
+    factors = rake(cells, shares, keep)
+    chance = F.least(F.lit(1.0), reduce(mul, (
+        F.element_at(F.create_map(*[F.lit(x) for pair in f.items() for x in pair]), F.col(n))
+        for f, n in zip(factors, names))))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), own[key], own), 11) / F.lit(float(1 << 53))
-    return unboxed(rows.where(draw < chance), probability=F.least(chance, F.lit(1.0)))
+    return unboxed(rows.where(draw < chance), probability=chance)

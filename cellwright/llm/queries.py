@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from cellwright.llm.embedding_dedup import embedding_groups
 from cellwright.llm.licenses import find_licences
 from cellwright.llm.line_dedup import drop_shared_lines
-from cellwright.llm.mixing import Targets, mix_documents, token_count, topic_of
+from cellwright.llm.mixing import mix_documents, tempered_targets, token_count, topic_of
 from cellwright.llm.packing import pack_documents
 from cellwright.llm.quality_model import score_quality
 from cellwright.llm.quality_rules import BASE, STRICT, passes, rule_ledger
 from cellwright.llm.sharding import shard_documents
 from cellwright.llm.simhash import simhash_groups
+from cellwright.llm.tables import stored
 from cellwright.llm.url_rules import UrlRule, judge_urls
 from cellwright.sources.tables import read_table
 
@@ -23,10 +24,8 @@ URL_RULES = [UrlRule("allow", "com"), UrlRule("block", "example.com", "/en/"),
              UrlRule("allow", "www.example.com", "/en/"), UrlRule("block", "net", "/es/"),
              UrlRule("block", "net", "/fr/")]
 
-# Topics by tell-tale words, and the token shares to aim for.
+# Topics by tell-tale words.
 TOPICS = {"licensing": r"(?i)\b(licensed|license|copyright)\b", "contact": r"[\w.]+@[\w-]+\.\w+"}
-MIX: Targets = {"source": {"src0": 0.30}, "lang": {"en": 0.57, "de": 0.16, "fr": 0.15},
-                "topic": {"licensing": 0.030, "contact": 0.025}}
 
 
 def checksum(content: Column) -> Column:
@@ -80,14 +79,20 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         (~passes(BASE)).alias("base_failed"), passes(STRICT).alias("kept"), "failures")
 
 
-def with_mix_columns(docs: DataFrame) -> DataFrame:
-    """Add the ``topic`` and ``tokens`` that the mixing targets refer to."""
-    return docs.withColumns({"topic": topic_of(F.col("text"), TOPICS), "tokens": token_count(F.col("text"))})
+def mix(docs: DataFrame) -> DataFrame:
+    """Sample documents so that sources, languages and topics have less unequal token shares.
+
+    Adds ``topic``, ``tokens`` and ``probability``. Measured once, the narrow columns
+    serve both the targets and the raking.
+    """
+    docs = docs.withColumns({"topic": topic_of(F.col("text"), TOPICS), "tokens": token_count(F.col("text"))})
+    narrow = stored(docs.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")), "shares")
+    return mix_documents(docs, tempered_targets(narrow, ["source", "lang", "topic"]))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Sample documents so that tokens meet the target shares of sources, languages and topics."""
-    return mix_documents(with_mix_columns(read_table(spark, folder, "documents")), MIX).select(
+    """Sample all documents towards tempered shares of sources, languages and topics."""
+    return mix(read_table(spark, folder, "documents")).select(
         "doc_id", "source", "lang", "topic", "tokens", "probability")
 
 

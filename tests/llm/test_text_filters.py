@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cellwright.llm.licenses import LICENCES, SENTENCES, find_licences
 from cellwright.llm.line_dedup import drop_shared_lines
-from cellwright.llm.mixing import mix_documents, rake
+from cellwright.llm.mixing import mix_documents, probability, rake, tempered_targets
 
 
 def without_shared(rows, limit):
@@ -40,25 +40,38 @@ def test_near_the_limit_sites_are_counted_exactly(spark):
 def test_raking_meets_all_margins():
     cells = {(a, b): float(3 * i + j + 1) for i, a in enumerate("xyz") for j, b in enumerate("pq")}
     targets = [{"x": 0.5, "y": 0.3, "z": 0.2}, {"p": 0.4, "q": 0.6}]
-    factors = rake(cells, targets)
-    raked = {c: n * factors[0][c[0]] * factors[1][c[1]] for c, n in cells.items()}
-    total = sum(raked.values())
+    factors = rake(cells, targets, keep=0.15)
+    raked = {c: n * probability(factors, c) for c, n in cells.items()}
+    assert abs(sum(raked.values()) / sum(cells.values()) - 0.15) < 1e-6
     for d, target in enumerate(targets):
         for name, share in target.items():
-            assert abs(sum(n for c, n in raked.items() if c[d] == name) / total - share) < 1e-6
+            assert abs(sum(n for c, n in raked.items() if c[d] == name) / sum(raked.values()) - share) < 1e-6
+
+
+def test_a_rare_category_is_kept_whole_and_the_others_make_up_for_it():
+    cells = {("rare",): 1.0, ("*",): 999.0}
+    factors = rake(cells, [{"rare": 0.3, "*": 0.7}], keep=0.8)
+    assert probability(factors, ("rare",)) == 1 and abs(probability(factors, ("*",)) - 799 / 999) < 1e-6
 
 
 def test_sample_meets_target_shares(spark):
     docs = spark.range(60_000).selectExpr("id doc_id", "if(id % 3 = 0, 'big', concat('s', id % 7)) source",
                                           "if(id % 5 < 3, 'en', null) lang", "id % 11 + 1 tokens")
-    got = mix_documents(docs, {"source": {"big": 0.2}, "lang": {"en": 0.5}}).cache()
+    got = mix_documents(docs, {"source": {"big": 0.2}, "lang": {"en": 0.5}}, keep=0.6).cache()
     total = got.agg(F.sum("tokens")).first()[0]
     for name, share in ((F.col("source") == "big", 0.2), (F.col("lang") == "en", 0.5)):
         assert abs(got.where(name).agg(F.sum("tokens")).first()[0] / total - share) < 0.02
-    assert got.agg(F.max("probability")).first()[0] == 1.0 and got.count() > 30_000
+    assert abs(total / docs.agg(F.sum("tokens")).first()[0] - 0.6) < 0.02
     assert mix_documents(docs.limit(0), {"lang": {"en": 1.0}}).count() == 0
 
 
+def test_tempered_targets(spark):
+    rows = [("a", 900), ("b", 99), (None, 1)]
+    got = tempered_targets(spark.createDataFrame(rows, "site string, tokens long"), ["site"], exponent=0.5)["site"]
+    powers = {"a": 0.9 ** 0.5, "b": 0.099 ** 0.5, "*": 0.001 ** 0.5}
+    assert all(abs(got[c] - p / sum(powers.values())) < 1e-9 for c, p in powers.items())
+
+
 def test_mixing_odd_rows(odd_documents):
     table = odd_documents.withColumn("tokens", F.when(F.col("doc_id") != 4, F.length("text")))
     got = mix_documents(table, {"lang": {"en": 0.5}, "source": {"a": 0.5, "absent": 0.2}})
