@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwright.llm.line_dedup import drop_shared_lines
-from cellwright.llm.mixing import mix_documents
 from cellwright.llm.packing import pack_documents
 from cellwright.llm.quality_rules import STRICT, passes, rule_ledger
-from cellwright.llm.queries import MIX, with_mix_columns
+from cellwright.llm.queries import mix
 from cellwright.llm.simhash import simhash_groups
 from cellwright.llm.tables import column, stored
 from cellwright.sources.tables import read_table
@@ -49,8 +48,8 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sample documents so that tokens meet the target shares of sources, languages and topics."""
-    return own_columns(mix_documents(with_mix_columns(docs), MIX), docs)
+    """Sample documents so that sources, languages and topics have less unequal token shares."""
+    return own_columns(mix(docs), docs)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
