@@ -2,50 +2,29 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+import base64
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cellwright.llm.tables import column, whole_text
 
 TEXT_PER_TASK, MOST_TASKS = 16 << 20, 100_000
-CACHED_CHUNKS = 400_000
-# A space between two other white-space characters, or at the end behind one: there
-# the tokenizer's view of a run of spaces depends on more than the next word.
-SPACE_RUN = re.compile(r"\s (?:\s|$)")
+# How byte-level BPE splits a text before merging, and the end-of-text token's id.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPECIAL = {"<|endoftext|>": 50256}
 
 
-class ChunkEncoder:
-    """Encodes texts by byte-level BPE, remembering the ids of each space-led word.
-
-    Byte-level BPE never merges across a space that starts a word, so the ids of
-    a text are those of its chunks in order. Texts with runs of spaces are
-    encoded whole. Ids are little-endian unsigned 32-bit numbers.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
-
-    def encode(self, text: str) -> bytes:
-        if SPACE_RUN.search(text):
-            return self._fresh([text])[0]
-        head, *rest = text.split(" ")
-        chunks = [head, *[" " + x for x in rest]]
-        if missing := list({x for x in chunks if x not in self.known}):
-            if len(self.known) + len(missing) > CACHED_CHUNKS:
-                self.known, missing = {}, list(set(chunks))
-            self.known.update(zip(missing, self._fresh(missing)))
-        return b"".join(map(self.known.__getitem__, chunks))
-
-    def _fresh(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+def byte_encoder(ranks: bytes) -> Callable[[str], bytes]:
+    """Encodes a text to little-endian unsigned 32-bit ids, given a file of base64 tokens and ranks."""
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens=SPECIAL)
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 class OpenBins:
@@ -80,7 +59,7 @@ class OpenBins:
         return chosen
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0,
+def pack_documents(docs: DataFrame, ranks_path: str, length: int = 2048, end_id: int = 0,
                    open_bins: int = 4096, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenise documents and place their pieces in sequences of at most ``length`` ids.
 
@@ -95,8 +74,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
     best fit with a bounded number of open bins, long pieces first within lots
     small enough for the bins, so that short pieces remain to fill the gaps.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:  # travels with the tasks
-        definition = file.read()
+    with open(ranks_path, "rb") as file:  # travels with the tasks
+        ranks = file.read()
     names = ["piece", "start", "length", "ids"]
     kinds = [pa.int32(), pa.int64(), pa.int64(), pa.binary()]
     source = docs.select(column(key).alias("key"), whole_text(column(text)).alias("text"))
@@ -105,12 +84,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
     lot = open_bins * length // 2
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(definition)
+        encode = byte_encoder(ranks)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             texts, rows, held = batch.column("text"), [], 0
             for i in range(batch.num_rows):
-                ids = encoder.encode(texts[i].as_py()) + end
+                ids = encode(texts[i].as_py()) + end
                 total, at, piece = len(ids) // 4, 0, 0
                 while at < total:
                     size = (total - at) % length or length

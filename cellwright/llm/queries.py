@@ -48,8 +48,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences of 2,048 tokens; one row per piece."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(read_table(spark, folder, "documents"), tokenizer).select(
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return pack_documents(read_table(spark, folder, "documents"), ranks).select(
         "doc_id", "piece", "start", "length", checksum(F.col("ids")).alias("ids_crc32"),
         "sequence_id", "offset")
 

@@ -5,21 +5,22 @@ from random import Random
 import numpy as np
 from tokenizers import Tokenizer
 
-from cellwright.llm.packing import ChunkEncoder, OpenBins, pack_documents
+from cellwright.llm.packing import OpenBins, byte_encoder, pack_documents
 
-PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+DEFINITION = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")  # the same vocabulary
 
 
-def test_remembered_chunks_give_the_ids_of_whole_texts(documents):
-    whole = Tokenizer.from_file(PATH)
-    with open(PATH, encoding="utf-8") as file:
-        encoder = ChunkEncoder(file.read())
+def test_ids_match_the_tokenizer_definition(documents):
+    whole = Tokenizer.from_file(DEFINITION)
+    with open(PATH, "rb") as file:
+        encode = byte_encoder(file.read())
     random = Random(1)
     parts = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "it's", "don't", "A1b2", "…", "é", "漢字", "12 34", ".", "<|endoftext|>", "x"]
     texts = ["".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(4000)]
     texts += [r.text or "" for r in documents.select("text").collect()]
     for text in texts:
-        got = np.frombuffer(encoder.encode(text), "<u4").tolist()
+        got = np.frombuffer(encode(text), "<u4").tolist()
         assert got == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
@@ -30,7 +31,7 @@ def test_best_fit_uses_the_fullest_bin_that_has_room():
 
 
 def check(table, rows, length):
-    texts, whole = defaultdict(list), Tokenizer.from_file(PATH)
+    texts, whole = defaultdict(list), Tokenizer.from_file(DEFINITION)
     for r in table.select("doc_id", "text").collect():
         texts[r.doc_id].append([*whole.encode(r.text or "", add_special_tokens=False).ids, 0])
     taken, pieces = defaultdict(list), defaultdict(list)
