@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import mul
+from operator import mul, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +14,16 @@ OTHER, MOST_FACTOR = "*", 1e3
 Targets = dict[str, dict[str, float]]
 
 
-def topic_of(text: Column, keywords: dict[str, str], default: str = "general") -> Column:
-    """The first topic whose pattern occurs in the text."""
-    found = [F.when(whole_text(text).rlike(pattern), topic) for topic, pattern in keywords.items()]
+def topic_of(text: Column, signs: dict[str, list[str]], default: str = "general") -> Column:
+    """The first topic of which the text holds a sign, a literal piece of text."""
+    found = [F.when(reduce(or_, (F.contains(whole_text(text), F.lit(s)) for s in pieces)), topic)
+             for topic, pieces in signs.items()]
     return F.coalesce(*found, F.lit(default))
 
 
-def token_count(text: Column) -> Column:
-    return F.regexp_count(whole_text(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+def token_estimate(text: Column) -> Column:
+    """A quarter of the UTF-8 length, rounded up; null text has none."""
+    return F.ceil(F.octet_length(whole_text(text)) / 4)
 
 
 def rake(cells: dict[tuple, float], targets: list[dict[str, float]], keep: float,

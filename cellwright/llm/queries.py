@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellwright.llm.embedding_dedup import embedding_groups
 from cellwright.llm.licenses import find_licences
 from cellwright.llm.line_dedup import drop_shared_lines
-from cellwright.llm.mixing import mix_documents, tempered_targets, token_count, topic_of
+from cellwright.llm.mixing import mix_documents, tempered_targets, token_estimate, topic_of
 from cellwright.llm.packing import pack_documents
 from cellwright.llm.quality_model import score_quality
 from cellwright.llm.quality_rules import BASE, STRICT, passes, rule_ledger
@@ -24,8 +24,8 @@ URL_RULES = [UrlRule("allow", "com"), UrlRule("block", "example.com", "/en/"),
              UrlRule("allow", "www.example.com", "/en/"), UrlRule("block", "net", "/es/"),
              UrlRule("block", "net", "/fr/")]
 
-# Topics by tell-tale words.
-TOPICS = {"licensing": r"(?i)\b(licensed|license|copyright)\b", "contact": r"[\w.]+@[\w-]+\.\w+"}
+# Topics by tell-tale pieces of text.
+TOPICS = {"licensing": ["icensed under", "License", "Copyright", "copyright"], "contact": ["@"]}
 
 
 def checksum(content: Column) -> Column:
@@ -85,7 +85,7 @@ def mix(docs: DataFrame) -> DataFrame:
     Adds ``topic``, ``tokens`` and ``probability``. Measured once, the narrow columns
     serve both the targets and the raking.
     """
-    docs = docs.withColumns({"topic": topic_of(F.col("text"), TOPICS), "tokens": token_count(F.col("text"))})
+    docs = docs.withColumns({"topic": topic_of(F.col("text"), TOPICS), "tokens": token_estimate(F.col("text"))})
     narrow = stored(docs.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")), "shares")
     return mix_documents(docs, tempered_targets(narrow, ["source", "lang", "topic"]))
 
