@@ -47,7 +47,9 @@ def build_tree(points: np.ndarray) -> CoverTree:
         nearest[far] = -1
     apart = apart[np.ix_(order, order)]
     sizes = [int((gaps > radius).sum()) for radius in RADII] + [n]
-    parents = [np.zeros(1, int)] + [apart[:size, :above].argmin(1) for above, size in zip(sizes, sizes[1:])]
+    parents = [np.zeros(1, int)] + [
+        apart[:size, :above].argmin(1) if size > above else np.arange(size)
+        for above, size in zip(sizes, sizes[1:])]
     reach, below = [], np.arange(n)
     for level in range(len(sizes) - 1, -1, -1):
         farthest = np.zeros(sizes[level])
@@ -69,6 +71,8 @@ def linked_pairs(a: CoverTree, b: CoverTree, threshold: float) -> np.ndarray:
         rows, columns = np.flatnonzero(alive.any(1)), np.flatnonzero(alive.any(0))
         bound = limit + a.reach[level][rows][:, None] + b.reach[level][columns]
         alive[np.ix_(rows, columns)] &= distances(a.points[rows], b.points[columns]) <= bound
+        if alive.shape == (len(a.points), len(b.points)):  # every point is a centre already
+            break
     links, rows, columns = alive, np.flatnonzero(alive.any(1)), np.flatnonzero(alive.any(0))
     links[np.ix_(rows, columns)] &= a.points[rows] @ b.points[columns].T >= threshold
     return links
