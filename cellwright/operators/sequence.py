@@ -1,51 +1,53 @@
 """Dense numbering 0, 1, 2, ... in a total order without a single-task window.
 
-Rows are range-partitioned on the order keys, numbered inside each partition,
-and shifted by the row count of all earlier partitions. Only one count per
-partition is combined centrally, so the work spreads over every task.
+Rows are numbered inside fixed ranges of the last order column and shifted by the
+number of rows in all earlier ranges. A row's range depends only on its own
+values, so every run, retry and copy of the plan agrees on the numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_seq_part"
+RANGE_WIDTH = 100_000
+_RANGE = "_seq_range"
 _LOCAL = "_seq_local"
 _START = "_seq_start"
 
-# Row position inside a partition: monotonically_increasing_id() puts the
-# partition index in the upper 31 bits and the position in the lower 33.
-_POSITION_BITS = 33
-
 
 def dense_sequence(df: DataFrame, order_cols: list[str], seq_col: str = "seq",
-                   start: int | Column = 0, num_partitions: int | None = None,
-                   dedupe: bool = False) -> DataFrame:
+                   start: int = 0, dedupe: bool = False) -> DataFrame:
     """Add ``seq_col`` numbering rows densely from ``start`` in ``order_cols`` order.
 
-    The order keys must be unique; with ``dedupe=True`` rows with equal keys are
-    first reduced to one (they must be copies). The deduplication reuses the range
-    partitioning, so one shuffle serves both.
+    The order keys must be unique and not null, and the last one a whole number such
+    as an offset or a line number. With ``dedupe=True`` rows with equal keys are
+    first reduced to one (they must be copies); the same shuffle serves both steps.
     """
-    spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(num_partitions, *order_cols)
+    *groups, position = order_cols
+    keys = [*groups, _RANGE]
+    ranged = (df.withColumn(_RANGE, F.floor(F.col(position) / RANGE_WIDTH))
+              .repartition(*keys))
     if dedupe:
-        ranged = ranged.dropDuplicates(order_cols)
-    local = (ranged.sortWithinPartitions(*order_cols)
-             .withColumn(_PART, F.spark_partition_id())
-             .withColumn(_LOCAL, F.monotonically_increasing_id()
-                         - F.shiftleft(F.col(_PART).cast("bigint"), _POSITION_BITS)))
-    # One row per partition: how many rows precede it.
-    starts = (local.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn(_START, F.coalesce(
-                  F.sum("_n").over(Window.orderBy(_PART)
-                                   .rowsBetween(Window.unboundedPreceding, -1)),
-                  F.lit(0)))
-              .select(_PART, _START))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    return (local.join(F.broadcast(starts), _PART)
-            .withColumn(seq_col, start_col.cast("bigint") + F.col(_START) + F.col(_LOCAL))
-            .drop(_PART, _LOCAL, _START))
+        ranged = ranged.dropDuplicates([*keys, position])
+
+    # Rows before each range: first within its group, then those of earlier groups.
+    counts = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select(*keys, _rows_before(groups, _RANGE).alias("_in_group"))
+    if groups:
+        totals = counts.groupBy(*groups).agg(F.sum("_n").alias("_n"))
+        totals = totals.select(*groups, _rows_before([], *groups).alias("_earlier"))
+        starts = starts.join(totals, groups)
+    else:
+        starts = starts.withColumn("_earlier", F.lit(0))
+    starts = starts.select(*keys, (F.col("_in_group") + F.col("_earlier")).alias(_START))
+
+    inside = F.row_number().over(Window.partitionBy(*keys).orderBy(position)) - 1
+    return (ranged.withColumn(_LOCAL, inside).join(starts, keys)
+            .withColumn(seq_col, F.lit(start).cast("bigint") + F.col(_START) + F.col(_LOCAL))
+            .drop(_RANGE, _LOCAL, _START))
+
+
+def _rows_before(groups: list[str], *order: str):
+    window = Window.partitionBy(*groups).orderBy(*order)
+    return F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
