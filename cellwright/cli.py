@@ -65,6 +65,7 @@ def main(argv=None):
     p = sub.add_parser("behavior-ingest", help="stream behaviour messages into user_behavior cells")
     _stream_options(p, 60)
     p.add_argument("--topic", default="user_actions")
+    p.add_argument("--table", default="user_behavior", help="destination cell table")
 
     p = sub.add_parser("behavior-replay", help="publish behaviour log lines, one message per line")
     p.add_argument("--log-files", help="folder or glob of text log files")
@@ -109,18 +110,16 @@ def main(argv=None):
 
     if args.job == "behavior-ingest":
         query = jobs.behavior_ingest(_messages(spark, args, [args.topic]), args.output,
-                                     args.checkpoint, _trigger(args))
+                                     args.checkpoint, _trigger(args), args.table)
         query.awaitTermination()
     elif args.job == "behavior-replay":
         lines = (spark.read.parquet(args.lines_table) if args.lines_table
                  else read_line_files(spark, args.log_files))
         jobs.behavior_replay(spark, lines, args.topic, args.brokers, args.folder)
     elif args.job == "recommend":
-        from pyspark.sql import functions as F
-        cells = spark.read.parquet(args.store_cells).where(F.col("tablename") == args.store_table)
-        wrote = jobs.recommend_to_sql(spark, cells, args.jdbc_url, args.sql_table,
+        wrote = jobs.recommend_to_sql(spark, spark.read.parquet(args.store_cells), args.jdbc_url, args.sql_table,
                                       _properties(args.property), args.users, args.k,
-                                      AlsSettings(rank=args.rank))
+                                      AlsSettings(rank=args.rank), args.store_table)
         print("recommendations written" if wrote else "no ratings; SQL table left as it was")
     elif args.job == "file-publish":
         jobs.file_publish(spark, spark.read.parquet(args.listing), spark.read.parquet(args.lines),

@@ -9,7 +9,8 @@ from cellwright.functions.text import strip_ascii_space
 
 READING_TYPE = "decimal(38,24)"
 
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_ZERO = r"^[+-]?[0.]+([eE]|\z)"
 
 
 def reading_decimal(value: Column) -> Column:
@@ -19,4 +20,6 @@ def reading_decimal(value: Column) -> Column:
     decimal mark and numbers needing more than 14 integer digits give null.
     """
     body = strip_ascii_space(value)
-    return F.when(body.rlike(_NUMBER), body.try_cast(READING_TYPE))
+    number = F.when(body.rlike(_ZERO), F.lit(0).cast(READING_TYPE)).otherwise(
+        body.try_cast(READING_TYPE))
+    return F.when(body.rlike(_NUMBER), number)

@@ -21,7 +21,7 @@ def salted_rowkey(ts: Column) -> Column:
 def rowkey_time(rowkey: Column) -> Column:
     """The reading time inside a salted key (third character on), or null if invalid."""
     body = F.substring(rowkey, 3, 1 << 30)
-    well_formed = body.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    well_formed = body.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     return F.when(well_formed, body.try_cast("timestamp_ntz"))
 
 

@@ -47,7 +47,7 @@ def utf8_text(value: Column) -> Column:
 
 def drop_trailing_cr(col: Column) -> Column:
     """Remove exactly one trailing carriage return."""
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, r"\r\z", "")
 
 
 def drop_leading_bom(col: Column) -> Column:

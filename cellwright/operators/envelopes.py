@@ -28,7 +28,7 @@ REJECT_TABLE = "bad_table"
 # Destination table names: optional namespace of letters, digits and underscores
 # plus a colon, then a name starting with a letter, digit or underscore and
 # continuing with those, '.' or '-'.
-TABLE_NAME_PATTERN = r"^([A-Za-z0-9_]+:)?[A-Za-z0-9_][A-Za-z0-9_.-]*$"
+TABLE_NAME_PATTERN = r"^([A-Za-z0-9_]+:)?[A-Za-z0-9_][A-Za-z0-9_.-]*\z"
 
 
 def _valid_column_name(name):

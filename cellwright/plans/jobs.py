@@ -23,6 +23,10 @@ from cellwright.streaming.sensor_ingest import SensorIngest
 from cellwright.streaming.tables import read_or_empty
 
 
+# Characters of one recommended item: prefix, up to ten digits, comma and space.
+ITEM_WIDTH = 13
+
+
 def publish(messages: DataFrame, topic: str, bootstrap_servers: str | None = None,
             folder: str | None = None) -> None:
     """Send a ``value`` column to a broker topic, or to a message folder when no broker is given."""
@@ -43,25 +47,25 @@ def behavior_replay(spark: SparkSession, lines: DataFrame, topic: str,
     ensure_settings(spark)
     order = "line_no" if "line_no" in lines.columns else "line_order"
     messages = (lines.repartition("filename").sortWithinPartitions("filename", order)
-                .select("filename", order,
-                        F.encode(strip_unicode(F.col("line")), "UTF-8").alias("value")))
+                .select(F.encode(strip_unicode(F.col("line")), "UTF-8").alias("value")))
     publish(messages, topic, bootstrap_servers, folder)
 
 
 def recommend_to_sql(spark: SparkSession, store_cells: DataFrame, url: str, table: str,
                      properties: dict[str, str] | None = None, n_users: int = rec.TOP_USERS,
-                     k: int = 3, settings: rec.AlsSettings = rec.AlsSettings()) -> bool:
-    """Train on stored behaviour and replace the SQL table with (Uid, results).
+                     k: int = 3, settings: rec.AlsSettings = rec.AlsSettings(),
+                     store_table: str = cells.BEHAVIOR_TABLE) -> bool:
+    """Train on one stored behaviour table and replace the SQL table with (Uid, results).
 
     Returns False, leaving the SQL table untouched, when there is nothing to train on.
     """
     ensure_settings(spark)
-    result = rec.recommend(cells.stored_ratings(store_cells), n_users, k, settings)
+    result = rec.recommend(cells.stored_ratings(store_cells, store_table), n_users, k, settings)
     if result is None:
         return False
     recs, _ = result
     jdbc.replace_table(rec.format_recommendations(recs), url, table, properties,
-                       column_types="Uid VARCHAR(64), results VARCHAR(4000)")
+                       column_types=f"Uid VARCHAR(64), results VARCHAR({ITEM_WIDTH * k})")
     return True
 
 
@@ -83,9 +87,7 @@ def file_publish(spark: SparkSession, listing: DataFrame, lines: DataFrame, regi
         if rejects_path:
             files.publish_rejects(classified).write.mode("append").parquet(rejects_path)
         envelopes = (files.envelopes(classified)
-                     .repartition("filename").sortWithinPartitions("filename", "line_no")
-                     .select("filename", "line_no",
-                             F.encode(F.col("envelope"), "UTF-8").alias("value")))
+                     .select(F.encode(F.col("envelope"), "UTF-8").alias("value")))
         publish(envelopes, topic, bootstrap_servers, folder)
         return regs
     finally:
@@ -114,8 +116,7 @@ def bulk_load(spark: SparkSession, lines: DataFrame, target: str, table: str,
             current.select("rowkey", "family", "qualifier", F.col("value").alias("_old")),
             ["rowkey", "family", "qualifier"], "left") \
             .where(F.col("_old").isNull() | (F.col("_old") != F.col("value")))
-        versioned = dense_sequence(changed, ["source", "line_no", "rowkey", "family", "qualifier"],
-                                   "version", start=newest + 1)
+        versioned = dense_sequence(changed, ["source", "line_no"], "version", start=newest + 1)
         out = versioned.select(F.lit(table).alias("tablename"), "rowkey", "family", "qualifier",
                                "value", "version").persist()
         written = out.count()
@@ -128,9 +129,9 @@ def bulk_load(spark: SparkSession, lines: DataFrame, target: str, table: str,
 
 
 def behavior_ingest(messages: DataFrame, output_root: str, checkpoint: str,
-                    trigger: dict | None = None):
-    """Start the behaviour stream into the user_behavior cell table."""
-    return BehaviorIngest(output_root).start(messages, checkpoint, trigger)
+                    trigger: dict | None = None, table: str = cells.BEHAVIOR_TABLE):
+    """Start the behaviour stream into a cell table."""
+    return BehaviorIngest(output_root, table).start(messages, checkpoint, trigger)
 
 
 def sensor_ingest(messages: DataFrame, output_root: str, registry: str, checkpoint: str,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cellwright.session import ensure_settings
 from cellwright.sources.tables import MESSAGE_SCHEMA
+from cellwright.streaming.tables import read_or_empty
 
 
 def message_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -64,9 +65,15 @@ def publish_to_topic(messages: DataFrame, bootstrap_servers: str, topic: str) ->
 
 
 def publish_to_folder(messages: DataFrame, path: str, topic: str) -> None:
-    """Publish a ``value`` column into a message folder, for runs without a broker.
+    """Append a ``value`` column to a message folder, for runs without a broker.
 
-    Each row keeps its ordering columns so that readers can reproduce publish order.
+    Rows get the columns of a broker message. Offsets are unique, increase with the
+    order of the rows and go on after those of earlier runs, with gaps in between.
+    One run at a time may publish to a topic.
     """
-    (messages.withColumn("topic", F.lit(topic))
+    earlier = read_or_empty(messages.sparkSession, path, MESSAGE_SCHEMA).where(F.col("topic") == topic)
+    start = earlier.agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
+    (messages.select(F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
+                     (F.monotonically_increasing_id() + start).alias("offset"),
+                     F.localtimestamp().alias("publish_ts"), F.col("value").cast("binary").alias("value"))
      .write.mode("append").parquet(path))

@@ -24,10 +24,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one named table of a folder as a file stream (each new file is new input)."""
+    """Read one named table of a folder as a file stream (each new file is new input).
+
+    The table may be a directory of files or a single file; a missing one raises.
+    """
     ensure_settings(spark)
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(f"no table {table_path(folder, name)}")
+    reader = spark.readStream.schema(schema)
+    if files.getFileStatus(path).isDirectory():
+        folder = table_path(folder, name)
+    else:
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -146,7 +146,9 @@ class SensorIngest:
 
     def final_cells(self, spark, table: str | None = None) -> DataFrame:
         """Current cells of every destination table with their decimal readings."""
-        cells = read_or_empty(spark, self.path("cells"), CELLS_SCHEMA)
+        # Spark reads a partition named by its own null marker, a valid table name, as null.
+        cells = read_or_empty(spark, self.path("cells"), CELLS_SCHEMA).fillna(
+            "__HIVE_DEFAULT_PARTITION__", ["tablename"])
         if table is not None:
             cells = cells.where(F.col("tablename") == table)
         latest = latest_envelope_cells(cells)

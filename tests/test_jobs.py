@@ -5,8 +5,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from cellwright.operators.envelopes import parse_envelopes
 from cellwright.plans import jobs, queries
 from cellwright.sources.lines import read_line_files
+from cellwright.sources.messages import message_files_stream
+from cellwright.streaming.sensor_ingest import SensorIngest
 from tests.compare import spark_rows
 from tests.conftest import table_folder
 
@@ -40,7 +43,7 @@ def test_file_publish_registers_then_publishes(spark, scratch_dir):
     assert regs.count() == listing.count()
     published = spark.read.parquet(out)
     assert published.count() == queries.file_publish(spark, folder).count()
-    first = json.loads(published.orderBy("filename", "line_no").first().value.decode())
+    first = json.loads(published.orderBy("offset").first().value.decode())
     assert set(first) >= {"data", "filename", "tablename"}
     jobs.file_publish(spark, listing, lines, registry, "vib_main", folder=out)
     versions = spark.read.parquet(os.path.join(registry, "registrations")) \
@@ -71,5 +74,33 @@ def test_behavior_replay_from_text_files(spark, scratch_dir):
     lines = read_line_files(spark, logs)
     out = os.path.join(scratch_dir, "topic")
     jobs.behavior_replay(spark, lines, "user_actions", folder=out)
-    values = [r.value.decode() for r in spark.read.parquet(out).orderBy("line_order").collect()]
+    values = [r.value.decode() for r in spark.read.parquet(out).orderBy("offset").collect()]
     assert values == ["U0000001\x011\x01D0000002\x012026-01-01 00:00:00", "", "x\x01"]
+
+
+def test_published_folder_is_ingested_whole(spark, scratch_dir):
+    folder = table_folder("sf0.001")
+    listing = spark.read.parquet(os.path.join(folder, "sensor_files.parquet"))
+    lines = spark.read.parquet(os.path.join(folder, "sensor_file_lines.parquet"))
+    registry, out = os.path.join(scratch_dir, "registry"), os.path.join(scratch_dir, "topic")
+    for _ in range(2):  # the second run continues the offsets
+        jobs.file_publish(spark, listing, lines, registry, "vib_main", folder=out)
+    published = spark.read.parquet(out)
+    assert published.select("topic", "partition", "offset").distinct().count() == published.count()
+    root = os.path.join(scratch_dir, "sensor")
+    jobs.sensor_ingest(message_files_stream(spark, out), root, registry, os.path.join(scratch_dir, "ckpt"),
+                       {"availableNow": True}, show_progress=False).awaitTermination()
+    job = SensorIngest(root, registry)
+    parsed = parse_envelopes(published)
+    accepted = parsed.where("reject_reason is null")
+    assert job.rejects(spark).count() == published.count() - accepted.count()
+    assert (job.acks(spark).select("filename", "rowkey").distinct().count()
+            == accepted.select("filename", "rowkey").distinct().count() > 0)
+
+
+def test_recommend_reads_the_named_store_table(spark):
+    store = spark.read.parquet(os.path.join(table_folder("sf0.001"), "store_cells.parquet"))
+    renamed = store.where("tablename = 'user_behavior'").withColumn("tablename", F.lit("other"))
+    url = "jdbc:derby:memory:named;create=true"
+    assert not jobs.recommend_to_sql(spark, renamed, url, "RECS", DERBY)
+    assert jobs.recommend_to_sql(spark, renamed, url, "RECS", DERBY, k=400, store_table="other")
