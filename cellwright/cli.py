@@ -11,7 +11,7 @@ import argparse
 import os
 
 from cellwright.operators.recommend import AlsSettings
-from cellwright.plans import jobs
+from cellwright.plans import jobs, queries
 from cellwright.session import build_session
 from cellwright.sources.lines import read_line_files
 from cellwright.sources.messages import message_files_stream, topic_stream
@@ -105,6 +105,17 @@ def main(argv=None):
     p.add_argument("--table", required=True, help="destination table name")
     p.add_argument("--rejects")
 
+    p = sub.add_parser("resend-pending", help="publish sensor lines again whose row keys never arrived")
+    p.add_argument("--tables", required=True, help="folder of sensor_files, sensor_file_lines, sensor_messages")
+    p.add_argument("--repair", required=True, help="table of lines that need repair first")
+    _publish_options(p)
+
+    p = sub.add_parser("restore-behavior", help="give every stored behaviour event its own row")
+    p.add_argument("--store-cells", required=True, help="cell table (Parquet)")
+    p.add_argument("--store-table", default="user_behavior")
+    p.add_argument("--target", required=True, help="new cell table (Parquet)")
+    p.add_argument("--table", default="user_behavior_restored", help="name of the restored table")
+
     args = parser.parse_args(argv)
     spark = build_session(f"cellwright-{args.job}", args.master)
 
@@ -131,6 +142,12 @@ def main(argv=None):
     elif args.job == "completion-status":
         jobs.completion_status(spark, args.output, args.registry) \
             .orderBy("filename").show(args.show, truncate=False)
+    elif args.job == "resend-pending":
+        jobs.resend_pending(spark, queries.pending_resend(spark, args.tables), args.topic, args.repair,
+                            args.brokers, args.folder)
+    elif args.job == "restore-behavior":
+        jobs.restore_behavior(spark, spark.read.parquet(args.store_cells), args.target, args.table,
+                              args.store_table)
     elif args.job == "bulk-load":
         written = jobs.bulk_load(spark, spark.read.parquet(args.lines), args.target, args.table,
                                  args.rejects)

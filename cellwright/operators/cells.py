@@ -7,13 +7,14 @@ so the reduction to current cells and the per-row step share one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwright.functions.decimals import reading_decimal
 from cellwright.functions.ids import ITEM_PREFIX, USER_PREFIX, encode_id, whole_number
 from cellwright.functions.rowkeys import rowkey_time, salt_matches
 from cellwright.operators.behavior import ratings_from_fields
+from cellwright.operators.sequence import dense_sequence
 
 CELL_KEY = ["tablename", "rowkey", "family", "qualifier"]
 BEHAVIOR_TABLE = "user_behavior"
@@ -169,3 +170,36 @@ def upsert_cells(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             .agg(F.max_by(F.struct("value", "version"), F.struct(*order_cols)).alias("_c"))
             .select(*CELL_KEY, "_c.value", "_c.version"))
 
+
+
+def hourly_readings(readings: DataFrame) -> DataFrame:
+    """Summary of sensor cells by table, channel and hour; a cell without a valid time is left out."""
+    number = F.col("reading").cast("double")
+    hour = F.concat(F.substring("rowkey", 3, 13), F.lit(":00:00"))
+    timed = readings.withColumn("hour", F.when(rowkey_time(F.col("rowkey")).isNotNull(),
+                                               hour.try_cast("timestamp_ntz")))
+    return (timed.where("hour is not null").groupBy("tablename", "family", "qualifier", "hour").agg(
+        F.count("reading").alias("readings"), F.count_if(F.col("reading").isNull()).alias("unusable"),
+        F.min("reading").alias("lowest"), F.max("reading").alias("highest"),
+        F.avg(number).alias("mean"), F.sqrt(F.avg(number * number)).alias("rms")))
+
+
+def restored_events(cells: DataFrame, table: str = BEHAVIOR_TABLE) -> DataFrame:
+    """Every event ever put into a behaviour table, overwritten ones too, under a row key of its own.
+
+    A put is the cells of one row key and version. It is an event unless all its cells
+    repeat their previous value. New keys count events by version, then row key.
+    """
+    versions = Window.partitionBy("rowkey", "family", "qualifier").orderBy("version")
+    own = lambda name: F.max_by(F.when(F.col("qualifier") == name, F.col("value")),
+                                F.when(F.col("qualifier") == name, F.col("family"))).alias(name)
+    puts = (cells.where(F.col("tablename") == table)
+            .withColumn("changed", ~F.col("value").eqNullSafe(F.lag("value").over(versions))
+                        | F.lag("version").over(versions).isNull())
+            .groupBy("rowkey", "version")
+            .agg(F.bool_or("changed").alias("event"), *map(own, ("Uid", "Aid", "behavior", "Time")))
+            .where("event"))
+    later = F.lead("version").over(Window.partitionBy("rowkey").orderBy("version"))
+    numbered = dense_sequence(puts.withColumn("overwritten", later.isNotNull()), ["version"], ties=("rowkey",))
+    return numbered.select("rowkey", "version", F.col("seq").cast("string").alias("new_rowkey"),
+                           "Uid", "Aid", "behavior", "Time", "overwritten")

@@ -17,11 +17,11 @@ _START = "_seq_start"
 
 
 def dense_sequence(df: DataFrame, order_cols: list[str], seq_col: str = "seq",
-                   start: int = 0, dedupe: bool = False) -> DataFrame:
+                   start: int = 0, dedupe: bool = False, ties: tuple[str, ...] = ()) -> DataFrame:
     """Add ``seq_col`` numbering rows densely from ``start`` in ``order_cols`` order.
 
-    The order keys must be unique and not null, and the last one a whole number such
-    as an offset or a line number. With ``dedupe=True`` rows with equal keys are
+    The order keys, with ``ties`` behind them, must be unique and not null, and the last
+    order key a whole number such as an offset or a line number. With ``dedupe=True`` rows with equal keys are
     first reduced to one (they must be copies); the same shuffle serves both steps.
     """
     *groups, position = order_cols
@@ -29,7 +29,7 @@ def dense_sequence(df: DataFrame, order_cols: list[str], seq_col: str = "seq",
     ranged = (df.withColumn(_RANGE, F.floor(F.col(position) / RANGE_WIDTH))
               .repartition(*keys))
     if dedupe:
-        ranged = ranged.dropDuplicates([*keys, position])
+        ranged = ranged.dropDuplicates([*keys, position, *ties])
 
     # Rows before each range: first within its group, then those of earlier groups.
     counts = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
@@ -42,7 +42,7 @@ def dense_sequence(df: DataFrame, order_cols: list[str], seq_col: str = "seq",
         starts = starts.withColumn("_earlier", F.lit(0))
     starts = starts.select(*keys, (F.col("_in_group") + F.col("_earlier")).alias(_START))
 
-    inside = F.row_number().over(Window.partitionBy(*keys).orderBy(position)) - 1
+    inside = F.row_number().over(Window.partitionBy(*keys).orderBy(position, *ties)) - 1
     return (ranged.withColumn(_LOCAL, inside).join(starts, keys)
             .withColumn(seq_col, F.lit(start).cast("bigint") + F.col(_START) + F.col(_LOCAL))
             .drop(_RANGE, _LOCAL, _START))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellwright.operators.envelopes import parse_envelopes
+
 CAUSE_REJECTED = "rejected"
 CAUSE_NEVER_ARRIVED = "never_arrived"
 
@@ -104,3 +106,32 @@ def after_completion_messages(report: DataFrame, accepted_envelopes: DataFrame,
         F.max(F.col("_first") > F.col("completed_ts")).alias("_new"))
     return per_key.groupBy("filename").agg(F.sum("_m").alias("messages"),
                                            F.count_if("_new").alias("new_keys"))
+
+
+def file_lateness(files: DataFrame, manifest_rows: DataFrame, ack_rows: DataFrame) -> DataFrame:
+    """Per listed file: when its last expected key arrived, and how long after the file's last change.
+
+    ``ack_rows`` carry ``first_ts``, a key's first arrival. While keys are pending, the
+    delay is only the delay so far; it is null when nothing has arrived.
+    """
+    per_file = (manifest_rows.select("filename", "rowkey")
+                .join(ack_rows.select("filename", "rowkey", "first_ts"), ["filename", "rowkey"], "left")
+                .groupBy("filename").agg(F.max("first_ts").alias("last_arrival"),
+                                         F.count_if(F.col("first_ts").isNull()).alias("pending")))
+    micros = lambda name: F.unix_micros(F.col(name).cast("timestamp"))
+    return (files.join(per_file, "filename", "left")
+            .select("filename", "modified_at", "last_arrival",
+                    (micros("last_arrival") - micros("modified_at")).alias("delay_us"),
+                    F.coalesce("pending", F.lit(0).cast("bigint")).alias("pending")))
+
+
+def lines_to_resend(published: DataFrame, pending: DataFrame) -> DataFrame:
+    """Publishable lines whose row key never arrived, each with the reason that would stop it again."""
+    lines = published.join(pending, ["filename", "rowkey"], "left_semi")
+    messages = lines.select(
+        F.col("filename").alias("topic"), F.lit(0).alias("partition"), F.col("line_no").alias("offset"),
+        F.lit(None).cast("timestamp_ntz").alias("publish_ts"), F.encode("envelope", "UTF-8").alias("value"))
+    reasons = parse_envelopes(messages).select(
+        F.col("topic").alias("filename"), F.col("offset").alias("line_no"), "reject_reason")
+    return lines.join(reasons, ["filename", "line_no"]).select(
+        "filename", "line_no", "rowkey", "envelope", "reject_reason")

@@ -94,6 +94,34 @@ def file_publish(spark: SparkSession, listing: DataFrame, lines: DataFrame, regi
         classified.unpersist()
 
 
+def resend_pending(spark: SparkSession, lines: DataFrame, topic: str, repair_path: str,
+                   bootstrap_servers: str | None = None, folder: str | None = None) -> None:
+    """Publish the sendable lines of ``tracking.lines_to_resend`` again, each file in line order.
+
+    Lines that would be rejected replace the table at ``repair_path``. Manifests stay
+    as they are, so earlier acknowledgements still count.
+    """
+    ensure_settings(spark)
+    lines = lines.persist()
+    try:
+        lines.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(repair_path)
+        ready = (lines.where(F.col("reject_reason").isNull())
+                 .repartition("filename").sortWithinPartitions("filename", "line_no"))
+        publish(ready.select(F.encode("envelope", "UTF-8").alias("value")), topic, bootstrap_servers, folder)
+    finally:
+        lines.unpersist()
+
+
+def restore_behavior(spark: SparkSession, store_cells: DataFrame, target: str, target_table: str,
+                     table: str = cells.BEHAVIOR_TABLE) -> None:
+    """Write every event of a behaviour table, with all its cells, under its own row key."""
+    ensure_settings(spark)
+    events = cells.restored_events(store_cells, table).select("rowkey", "version", "new_rowkey")
+    (store_cells.where(F.col("tablename") == table).join(events, ["rowkey", "version"])
+     .select(F.lit(target_table).alias("tablename"), F.col("new_rowkey").alias("rowkey"),
+             "family", "qualifier", "value", "version").write.parquet(target))
+
+
 def bulk_load(spark: SparkSession, lines: DataFrame, target: str, table: str,
               rejects_path: str | None = None) -> int:
     """Upsert comma-separated cell lines into a cell table; returns the cells written.

@@ -288,6 +288,22 @@ def file_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
                                     envelopes.accepted(env))
 
 
+def file_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishing delay of every sensor file: last expected arrival against last modification."""
+    return tracking.file_lateness(_table(spark, folder, "sensor_files"),
+                                  manifest_build(spark, folder), ack_project(spark, folder))
+
+
+def pending_resend(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor file lines to publish again, and those that need repair first."""
+    return tracking.lines_to_resend(file_publish(spark, folder), pending_rowkeys(spark, folder))
+
+
+def behavior_restore(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored behaviour events, overwritten ones too, each under its own row key."""
+    return cells.restored_events(_table(spark, folder, "store_cells"))
+
+
 def after_completion_messages(spark: SparkSession, folder: str) -> DataFrame:
     env = _envelopes(spark, folder)
     ack_rows = envelopes.acks(env)
@@ -358,6 +374,11 @@ def sensor_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _run_sensor_ingest(spark, folder).final_cells(spark)
 
 
+def vibration_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingested readings by machine table, channel and hour."""
+    return cells.hourly_readings(sensor_ingest(spark, folder))
+
+
 def batch_progress(spark: SparkSession, folder: str) -> DataFrame:
     return _run_sensor_ingest(spark, folder).progress(spark) \
         .select("batch_id", "filename", "acked")
