@@ -203,11 +203,14 @@ def test_plans_have_no_python_udf(spark):
 
 
 def test_sequence_numbering_spreads_over_partitions(spark):
-    """Numbering range-partitions the messages; the only unpartitioned window sees per-task counts."""
+    """Messages are numbered within offset ranges; only one count per topic partition meets in one task."""
     plan = queries.sequence_rowkey(spark, table_folder("sf0.001"))._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+        .executedPlan().toString().splitlines()
+    numbering = [line for line in plan if "row_number()" in line and "Window [" in line]
+    assert numbering and all("_seq_range#" in line.split("windowspecdefinition(")[1] for line in numbering)
+    assert any("hashpartitioning(topic#" in line and "_seq_range#" in line for line in plan)
+    single = [i for i, line in enumerate(plan) if "Exchange SinglePartition" in line]
+    assert len(single) == 1 and "HashAggregate" in plan[single[0] + 1]
 
 
 def test_envelope_build_repeated_names_and_whole_table(spark):
