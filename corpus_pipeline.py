@@ -21,21 +21,22 @@ from cellwright.llm.tables import column, stored
 from cellwright.sources.tables import read_table
 
 
-def own_columns(table: DataFrame, docs: DataFrame) -> DataFrame:
-    return table.select(*[column(c) for c in docs.columns])
+def with_document(docs: DataFrame) -> DataFrame:
+    """The columns that stages read, and each whole row in ``document``, safe from their outputs."""
+    return docs.select("doc_id", "text", "lang", "source",
+                       F.struct(*[column(c).alias(c) for c in docs.columns]).alias("document"))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail a quality rule; null and empty texts fail."""
-    return own_columns(rule_ledger(docs).where(passes(STRICT)), docs)
+    return rule_ledger(with_document(docs)).where(passes(STRICT)).select("document.*")
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that three or more sources share from all documents but one."""
-    cleaned = drop_shared_lines(docs)
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return own_columns(cleaned, docs)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return drop_shared_lines(with_document(docs)).select(
+        *[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,7 +50,7 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample documents so that sources, languages and topics have less unequal token shares."""
-    return own_columns(mix(docs), docs)
+    return mix(with_document(docs)).select("document.*")
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
