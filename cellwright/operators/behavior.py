@@ -24,11 +24,6 @@ REJECT_FIELD_COUNT = "field_count"
 TOP_USERS = 1000
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); equal coordinates are copies."""
-    return messages.dropDuplicates(COORDINATES)
-
-
 def parse_behavior(messages: DataFrame) -> DataFrame:
     """Split each message on byte 0x01 into its four fields, or name why it is rejected.
 
@@ -47,9 +42,12 @@ def parse_behavior(messages: DataFrame) -> DataFrame:
 
 
 def behavior_records(messages: DataFrame) -> DataFrame:
-    """Parsed distinct messages with the contract columns."""
-    return (parse_behavior(distinct_messages(messages))
-            .select(*COORDINATES, *BEHAVIOR_FIELDS, "reject_reason"))
+    """Parsed messages, one row per (topic, partition, offset).
+
+    Copies go after parsing, so the shuffle carries only the fields that a query reads.
+    """
+    return (parse_behavior(messages).select(*COORDINATES, *BEHAVIOR_FIELDS, "reject_reason")
+            .dropDuplicates(COORDINATES))
 
 
 def reject_counts(parsed: DataFrame) -> DataFrame:
@@ -119,7 +117,7 @@ def sequence_accepted(messages: DataFrame, start=0) -> DataFrame:
 
     Rejected messages take no number. Copies share one number.
     """
-    accepted = parse_behavior(messages).where(F.col("reject_reason").isNull())
+    accepted = parse_behavior(messages).where(F.col("reject_reason").isNull()).drop("value")
     return dense_sequence(accepted, COORDINATES, "seq", start=start, dedupe=True)
 
 

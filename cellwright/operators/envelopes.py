@@ -99,8 +99,14 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
 
 
 def envelope_records(messages: DataFrame) -> DataFrame:
-    """Distinct messages validated as envelopes (copies of one message count once)."""
-    return parse_envelopes(messages.dropDuplicates(COORDINATES))
+    """Messages validated as envelopes, one row per (topic, partition, offset).
+
+    Copies go after parsing: the shuffle carries only the columns that a query reads,
+    and filters on them stay above it, so each message is parsed once. ``value`` is
+    kept for rejected messages.
+    """
+    rejected = F.when(F.col("reject_reason").isNotNull(), F.col("value"))
+    return parse_envelopes(messages).withColumn("value", rejected).dropDuplicates(COORDINATES)
 
 
 def accepted(envelopes: DataFrame) -> DataFrame:

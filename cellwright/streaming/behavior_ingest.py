@@ -5,7 +5,8 @@ INFO:Time) under a dense decimal row key: the N accepted messages get 0 to N-1.
 A batch's first number is the count of all earlier batches, stored per batch id
 in a sequence log, so a replayed batch gets the same numbers and a restart goes
 on where the last committed batch stopped. Copies of an already ingested
-message (same topic, partition and offset) are dropped.
+message (same topic, partition and offset) are dropped: each batch logs the offset
+range it held of every partition, and only overlapping batches are searched.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellwright.operators.behavior import (COORDINATES, behavior_cells, parse_behavior)
+from cellwright.operators.behavior import (BEHAVIOR_FIELDS, COORDINATES, behavior_cells,
+                                           parse_behavior)
 from cellwright.operators.sequence import dense_sequence
 from cellwright.session import ensure_settings, join_path
 from cellwright.streaming.tables import read_or_empty, write_batch
@@ -27,6 +29,7 @@ CELLS_SCHEMA = ("topic string, partition int, offset bigint, tablename string, r
 REJECTS_SCHEMA = ("topic string, partition int, offset bigint, publish_ts timestamp_ntz, "
                   "value binary, reject_reason string, batch_id bigint")
 SEQUENCE_SCHEMA = "first_seq bigint, accepted bigint, batch_id bigint"
+RANGES_SCHEMA = "topic string, partition int, low bigint, high bigint, batch_id bigint"
 CELL_COLUMNS = [field.split()[0] for field in CELLS_SCHEMA.split(", ")]
 
 
@@ -49,17 +52,25 @@ class BehaviorIngest:
     def sequence_path(self) -> str:
         return join_path(self.output_root, "sequence_log")
 
+    @property
+    def ranges_path(self) -> str:
+        return join_path(self.output_root, "offset_ranges")
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ensure_settings(spark)
-        parsed = parse_behavior(batch)
+        ranges = (batch.groupBy("topic", "partition")
+                  .agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+                  .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        write_batch(ranges, self.ranges_path, ["batch_id"])
+        parsed = parse_behavior(self._not_yet_ingested(batch, batch_id))
 
         earlier = read_or_empty(spark, self.sequence_path, SEQUENCE_SCHEMA) \
             .where(F.col("batch_id") < batch_id)
         first_seq = earlier.agg(F.coalesce(F.sum("accepted"), F.lit(0))).first()[0]
 
-        accepted = parsed.where(F.col("reject_reason").isNull())
-        accepted = self._drop_already_ingested(accepted, batch_id)
+        accepted = (parsed.where(F.col("reject_reason").isNull())
+                    .select(*COORDINATES, *BEHAVIOR_FIELDS))
         numbered = dense_sequence(accepted, COORDINATES, "seq", start=first_seq, dedupe=True)
         numbered = numbered.persist()
         try:
@@ -79,20 +90,24 @@ class BehaviorIngest:
         finally:
             numbered.unpersist()
 
-    def _drop_already_ingested(self, accepted: DataFrame, batch_id: int) -> DataFrame:
-        """Remove messages whose coordinates an earlier batch already numbered.
+    def _not_yet_ingested(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Remove messages that an earlier batch stored or rejected.
 
-        Only stored rows at or above the batch's smallest offset can match; that
-        filter reaches the Parquet scan, so the lookup reads little history.
+        Only batches whose offsets overlap in some partition can hold them. A broker
+        does not repeat offsets, so usually no stored row is read at all.
         """
-        spark = accepted.sparkSession
-        low = accepted.agg(F.min("offset")).first()[0]
-        if low is None:
-            return accepted
-        seen = (read_or_empty(spark, self.cells_path, CELLS_SCHEMA)
-                .where((F.col("batch_id") < batch_id) & (F.col("offset") >= low))
-                .select(*COORDINATES).distinct())
-        return accepted.join(seen, COORDINATES, "left_anti")
+        spark = batch.sparkSession
+        log = read_or_empty(spark, self.ranges_path, RANGES_SCHEMA)
+        now = log.where(F.col("batch_id") == batch_id).select(
+            "topic", "partition", F.col("low").alias("first"), F.col("high").alias("last"))
+        overlapping = [row.batch_id for row in log.where(F.col("batch_id") < batch_id)
+                       .join(now, ["topic", "partition"]).where("low <= last and high >= first")
+                       .select("batch_id").distinct().collect()]
+        if not overlapping:
+            return batch
+        seen = self.cells(spark).select(*COORDINATES, "batch_id").unionByName(
+            self.rejects(spark).select(*COORDINATES, "batch_id"))
+        return batch.join(seen.where(F.col("batch_id").isin(overlapping)), COORDINATES, "left_anti")
 
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None,
               query_name: str | None = None) -> StreamingQuery:
