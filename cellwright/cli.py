@@ -1,7 +1,7 @@
 """Command-line entry points: ``python -m cellwright <job> [options]`` (or via spark-submit).
 
 Jobs: behavior-ingest, behavior-replay, recommend, file-publish, sensor-ingest,
-completion-status and bulk-load. Inputs given as Parquet tables use the column
+completion-status, bulk-load and more (see ``--help``). Inputs given as Parquet tables use the column
 layouts of ``cellwright.sources.tables``.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import os
 
-from cellwright.operators.recommend import AlsSettings
+from cellwright.operators.recommend import AlsSettings, evaluate, hit_rates
 from cellwright.plans import jobs, queries
 from cellwright.session import build_session
 from cellwright.sources.lines import read_line_files
@@ -105,6 +105,37 @@ def main(argv=None):
     p.add_argument("--table", required=True, help="destination table name")
     p.add_argument("--rejects")
 
+    p = sub.add_parser("bulk-folder-load", help="upsert a folder of comma-separated text files")
+    p.add_argument("--text-folder", required=True)
+    p.add_argument("--target", required=True, help="cell table (Parquet)")
+    p.add_argument("--table", required=True, help="destination table name")
+    p.add_argument("--rejects")
+
+    p = sub.add_parser("sensor-folder-load", help="publish and ingest a drop folder of sensor files")
+    p.add_argument("--drop-folder", required=True)
+    p.add_argument("--registry", required=True)
+    p.add_argument("--output", required=True, help="root folder of the ingest's tables")
+    p.add_argument("--checkpoint", required=True)
+    _publish_options(p)
+
+    p = sub.add_parser("merge-cells", help="merge sensor messages into a copy of a cell table")
+    p.add_argument("--store-cells", required=True, help="cell table (Parquet)")
+    p.add_argument("--messages", required=True, help="message table (Parquet)")
+    p.add_argument("--target", required=True, help="new cell table (Parquet)")
+
+    p = sub.add_parser("behavior-to-sql", help="ingest behaviour messages, then replace the SQL table")
+    _stream_options(p, 60)
+    p.add_argument("--topic", default="user_actions")
+    p.add_argument("--jdbc-url", required=True)
+    p.add_argument("--sql-table", required=True)
+    p.add_argument("--property", action="append", help="JDBC property key=value (user, driver)")
+
+    p = sub.add_parser("recommend-evaluate", help="compare recommendations with the most popular items")
+    p.add_argument("--store-cells", required=True, help="cell table (Parquet)")
+    p.add_argument("--store-table", default="user_behavior")
+    p.add_argument("--k", type=int, default=3)
+    p.add_argument("--rank", type=int, default=1)
+
     p = sub.add_parser("resend-pending", help="publish sensor lines again whose row keys never arrived")
     p.add_argument("--tables", required=True, help="folder of sensor_files, sensor_file_lines, sensor_messages")
     p.add_argument("--repair", required=True, help="table of lines that need repair first")
@@ -142,6 +173,21 @@ def main(argv=None):
     elif args.job == "completion-status":
         jobs.completion_status(spark, args.output, args.registry) \
             .orderBy("filename").show(args.show, truncate=False)
+    elif args.job == "bulk-folder-load":
+        jobs.bulk_folder_load(spark, args.text_folder, args.target, args.table,
+                              args.rejects).orderBy("source").show(50, truncate=False)
+    elif args.job == "sensor-folder-load":
+        jobs.sensor_folder_load(spark, args.drop_folder, args.output, args.registry, args.checkpoint, args.topic,
+                                args.brokers, args.folder).orderBy("filename").show(50, truncate=False)
+    elif args.job == "merge-cells":
+        jobs.merge_cells(spark, spark.read.parquet(args.store_cells), spark.read.parquet(args.messages),
+                         args.target)
+    elif args.job == "behavior-to-sql":
+        jobs.behavior_to_sql(spark, _messages(spark, args, [args.topic]), args.output, args.checkpoint,
+                             args.jdbc_url, args.sql_table, _properties(args.property))
+    elif args.job == "recommend-evaluate":
+        hit_rates(evaluate(spark.read.parquet(args.store_cells), k=args.k, settings=AlsSettings(rank=args.rank),
+                           table=args.store_table)).show()
     elif args.job == "resend-pending":
         jobs.resend_pending(spark, queries.pending_resend(spark, args.tables), args.topic, args.repair,
                             args.brokers, args.folder)

@@ -121,6 +121,15 @@ def sequence_accepted(messages: DataFrame, start=0) -> DataFrame:
     return dense_sequence(accepted, COORDINATES, "seq", start=start, dedupe=True)
 
 
+def compare_row_keys(messages: DataFrame, straight: DataFrame, restarted: DataFrame) -> DataFrame:
+    """The row keys that two ingests of the same messages gave each accepted one, and whether they agree."""
+    accepted = behavior_records(messages).where(F.col("reject_reason").isNull()).select(*COORDINATES)
+    keys = lambda cells, name: cells.where("qualifier = 'Uid'").select(*COORDINATES, F.col("rowkey").alias(name))
+    return (accepted.join(keys(straight, "straight_key"), COORDINATES, "left")
+            .join(keys(restarted, "restarted_key"), COORDINATES, "left")
+            .withColumn("same", F.coalesce(F.col("straight_key") == F.col("restarted_key"), F.lit(False))))
+
+
 def behavior_cells(numbered: DataFrame) -> DataFrame:
     """Four cells per numbered record under family INFO; row key is the decimal number."""
     cells = F.array(*[F.struct(F.lit(q).alias("qualifier"), F.col(src).alias("value"))

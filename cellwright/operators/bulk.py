@@ -39,6 +39,16 @@ def reject_counts(parsed: DataFrame) -> DataFrame:
             .groupBy("source", "reject_reason").agg(F.count(F.lit(1)).alias("lines")))
 
 
+def file_report(listing: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per listed source: lines, accepted, rejected, and the cells whose value it wrote last."""
+    verdicts = parsed.groupBy("source").agg(
+        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
+    cells = load_result(parsed).groupBy("source").agg(F.count("*").alias("cells"))
+    return (listing.select("source", "lines").join(verdicts, "source", "left").join(cells, "source", "left")
+            .fillna(0, ["accepted", "rejected", "cells"]))
+
+
 def load_result(parsed: DataFrame) -> DataFrame:
     """Each cell's value from its last accepted line in load order."""
     order = F.struct("source", "line_no")

@@ -14,6 +14,7 @@ from cellwright.functions.decimals import reading_decimal
 from cellwright.functions.ids import ITEM_PREFIX, USER_PREFIX, encode_id, whole_number
 from cellwright.functions.rowkeys import rowkey_time, salt_matches
 from cellwright.operators.behavior import ratings_from_fields
+from cellwright.operators.envelopes import envelope_cells, envelope_records
 from cellwright.operators.sequence import dense_sequence
 
 CELL_KEY = ["tablename", "rowkey", "family", "qualifier"]
@@ -171,6 +172,13 @@ def upsert_cells(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             .select(*CELL_KEY, "_c.value", "_c.version"))
 
 
+def merge_envelopes(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """Stored cells merged with the cells of accepted sensor envelopes, versioned by publish time."""
+    incoming = envelope_cells(envelope_records(messages)).withColumn(
+        "version", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', "
+                          "publish_ts) div 1000"))
+    return upsert_cells(stored, incoming)
+
 
 def hourly_readings(readings: DataFrame) -> DataFrame:
     """Summary of sensor cells by table, channel and hour; a cell without a valid time is left out."""

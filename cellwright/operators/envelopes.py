@@ -122,7 +122,7 @@ def reject_counts(envelopes: DataFrame) -> DataFrame:
 def envelope_cells(envelopes: DataFrame) -> DataFrame:
     """One row per column of each accepted envelope: family before the colon, qualifier after."""
     return (accepted(envelopes)
-            .select(*COORDINATES, "publish_ts", "tablename", "rowkey",
+            .select(*COORDINATES, "publish_ts", "filename", "tablename", "rowkey",
                     F.explode("columns").alias("_name", "value"))
             .withColumns({"family": F.substring_index("_name", ":", 1),
                           "qualifier": F.substring_index("_name", ":", -1)})

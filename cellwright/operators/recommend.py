@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cellwright.functions.ids import ITEM_PREFIX, USER_PREFIX, encode_id
 from cellwright.operators.behavior import TOP_USERS, top_users, user_activity
+from cellwright.operators.cells import BEHAVIOR_TABLE, stored_ratings
 
 # The largest top-user list or candidate list that is shipped to every task.
 BROADCAST_ROW_LIMIT = 200_000
@@ -122,8 +123,47 @@ def recommend(ratings: DataFrame, n_users: int = TOP_USERS, k: int = 3,
 
     Returns None when there are no ratings to train on.
     """
-    training = active_user_ratings(ratings, n_users)
-    if training.isEmpty():
-        return None
-    model = train(training, settings)
-    return top_k(model, k), model
+    training = active_user_ratings(ratings, n_users).persist()
+    try:
+        if training.isEmpty():
+            return None
+        model = train(training, settings)
+        return top_k(model, k), model
+    finally:
+        training.unpersist()
+
+
+def evaluate(cells: DataFrame, n_users: int = TOP_USERS, k: int = 3, settings: AlsSettings = AlsSettings(),
+             table: str = BEHAVIOR_TABLE) -> DataFrame:
+    """Hold out each active user's newest rating and see whether k recommendations contain its item.
+
+    The newest is the row whose cells have the greatest version, then the greatest row
+    key. Users with a single rating only train. ``popular_hit`` tells whether the k items
+    with most training rows, ties by item id, contain the held item.
+    """
+    put = cells.where(F.col("tablename") == table).groupBy("rowkey").agg(F.max("version").alias("version"))
+    rated = active_user_ratings(stored_ratings(cells, table), n_users).join(put, "rowkey").persist()
+    try:
+        held = (rated.groupBy("user").agg(F.max(F.struct("version", "rowkey", "item")).alias("newest"),
+                                          (F.count("*") - 1).alias("trained")).where("trained > 0")
+                .select("user", "newest.rowkey", F.col("newest.item").alias("held_item"), "trained")
+                .checkpoint())
+        training = rated.join(held.select("rowkey"), "rowkey", "left_anti")
+        popular = [row.item for row in training.groupBy("item").count()
+                   .orderBy(F.desc("count"), "item").limit(k).collect()]
+        if not popular:
+            return held.selectExpr("user", "held_item", "trained", "cast(array() as array<int>) items", "false hit",
+                                   "false popular_hit")
+        best = top_k(train(training, settings), k).groupBy("user").agg(
+            F.sort_array(F.collect_list(F.struct("rank", "item")))["item"].alias("items"))
+    finally:
+        rated.unpersist()
+    return held.join(best, "user").select(
+        "user", "held_item", "trained", "items", F.array_contains("items", F.col("held_item")).alias("hit"),
+        F.col("held_item").isin(popular).alias("popular_hit"))
+
+
+def hit_rates(evaluated: DataFrame) -> DataFrame:
+    """One row: evaluated users, and the share of hits of the model and of the popular items."""
+    share = lambda name: F.avg(F.col(name).cast("int")).alias(name + "_rate")
+    return evaluated.agg(F.count("*").alias("users"), share("hit"), share("popular_hit"))

@@ -17,12 +17,14 @@ _START = "_seq_start"
 
 
 def dense_sequence(df: DataFrame, order_cols: list[str], seq_col: str = "seq",
-                   start: int = 0, dedupe: bool = False, ties: tuple[str, ...] = ()) -> DataFrame:
+                   start: int = 0, dedupe: bool = False, ties: tuple[str, ...] = (),
+                   within: int = 0) -> DataFrame:
     """Add ``seq_col`` numbering rows densely from ``start`` in ``order_cols`` order.
 
     The order keys, with ``ties`` behind them, must be unique and not null, and the last
     order key a whole number such as an offset or a line number. With ``dedupe=True`` rows with equal keys are
     first reduced to one (they must be copies); the same shuffle serves both steps.
+    Numbers begin anew for each value of the first ``within`` order columns.
     """
     *groups, position = order_cols
     keys = [*groups, _RANGE]
@@ -36,7 +38,7 @@ def dense_sequence(df: DataFrame, order_cols: list[str], seq_col: str = "seq",
     starts = counts.select(*keys, _rows_before(groups, _RANGE).alias("_in_group"))
     if groups:
         totals = counts.groupBy(*groups).agg(F.sum("_n").alias("_n"))
-        totals = totals.select(*groups, _rows_before([], *groups).alias("_earlier"))
+        totals = totals.select(*groups, _rows_before(groups[:within], *groups[within:]).alias("_earlier"))
         starts = starts.join(totals, groups)
     else:
         starts = starts.withColumn("_earlier", F.lit(0))

@@ -16,11 +16,13 @@ from cellwright.operators import registry as registry_ops
 from cellwright.operators.sequence import dense_sequence
 from cellwright.session import ensure_settings, join_path
 from cellwright.sources import jdbc
-from cellwright.sources.messages import publish_to_folder, publish_to_topic
+from cellwright.sources.lines import read_line_folder
+from cellwright.sources.messages import (message_files_stream, publish_to_folder, publish_to_topic,
+                                         topic_stream)
 from cellwright.sources.tables import CELL_SCHEMA
 from cellwright.streaming.behavior_ingest import BehaviorIngest
 from cellwright.streaming.sensor_ingest import SensorIngest
-from cellwright.streaming.tables import read_or_empty
+from cellwright.streaming.tables import append_new, read_or_empty
 
 
 # Characters of one recommended item: prefix, up to ten digits, comma and space.
@@ -85,7 +87,7 @@ def file_publish(spark: SparkSession, listing: DataFrame, lines: DataFrame, regi
         counts = files.manifest_counts(listing, classified, manifest_rows)
         regs = registry_ops.register(spark, registry, counts, manifest_rows)
         if rejects_path:
-            files.publish_rejects(classified).write.mode("append").parquet(rejects_path)
+            append_new(files.publish_rejects(classified), rejects_path, ["filename", "line_no"])
         envelopes = (files.envelopes(classified)
                      .select(F.encode(F.col("envelope"), "UTF-8").alias("value")))
         publish(envelopes, topic, bootstrap_servers, folder)
@@ -98,13 +100,13 @@ def resend_pending(spark: SparkSession, lines: DataFrame, topic: str, repair_pat
                    bootstrap_servers: str | None = None, folder: str | None = None) -> None:
     """Publish the sendable lines of ``tracking.lines_to_resend`` again, each file in line order.
 
-    Lines that would be rejected replace the table at ``repair_path``. Manifests stay
+    Lines that would be rejected are added to the table at ``repair_path``. Manifests stay
     as they are, so earlier acknowledgements still count.
     """
     ensure_settings(spark)
     lines = lines.persist()
     try:
-        lines.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(repair_path)
+        append_new(lines.where(F.col("reject_reason").isNotNull()), repair_path, ["filename", "line_no"])
         ready = (lines.where(F.col("reject_reason").isNull())
                  .repartition("filename").sortWithinPartitions("filename", "line_no"))
         publish(ready.select(F.encode("envelope", "UTF-8").alias("value")), topic, bootstrap_servers, folder)
@@ -134,8 +136,8 @@ def bulk_load(spark: SparkSession, lines: DataFrame, target: str, table: str,
     parsed = bulk.parse_bulk_lines(lines).persist()
     try:
         if rejects_path:
-            parsed.where(F.col("reject_reason").isNotNull()) \
-                .write.mode("append").parquet(rejects_path)
+            append_new(parsed.where(F.col("reject_reason").isNotNull()), rejects_path,
+                       ["source", "line_no"])
         loaded = bulk.load_result(parsed)
         stored = read_or_empty(spark, target, CELL_SCHEMA).where(F.col("tablename") == table)
         current = cells.latest_cells(stored)
@@ -156,6 +158,21 @@ def bulk_load(spark: SparkSession, lines: DataFrame, target: str, table: str,
         parsed.unpersist()
 
 
+def bulk_folder_load(spark: SparkSession, folder: str, target: str, table: str,
+                     rejects_path: str | None = None) -> DataFrame:
+    """Upsert a folder of comma-separated text files, in order of their names; reports every file."""
+    listing, lines = read_line_folder(spark, folder)
+    lines = lines.withColumnRenamed("filename", "source")
+    bulk_load(spark, lines, target, table, rejects_path)
+    return bulk.file_report(listing.withColumnRenamed("filename", "source"), bulk.parse_bulk_lines(lines))
+
+
+def merge_cells(spark: SparkSession, store_cells: DataFrame, messages: DataFrame, target: str) -> None:
+    """Write a new cell table: the stored cells merged with those of accepted sensor envelopes."""
+    ensure_settings(spark)
+    cells.merge_envelopes(store_cells, messages).write.parquet(target)
+
+
 def behavior_ingest(messages: DataFrame, output_root: str, checkpoint: str,
                     trigger: dict | None = None, table: str = cells.BEHAVIOR_TABLE):
     """Start the behaviour stream into a cell table."""
@@ -168,6 +185,35 @@ def sensor_ingest(messages: DataFrame, output_root: str, registry: str, checkpoi
     return SensorIngest(output_root, registry, show_progress).start(messages, checkpoint, trigger)
 
 
+def sensor_folder_load(spark: SparkSession, folder: str, output_root: str, registry: str, checkpoint: str,
+                       topic: str, bootstrap_servers: str | None = None,
+                       topic_folder: str | None = None) -> DataFrame:
+    """Publish a drop folder of sensor files, ingest the topic, and report what arrived of each file.
+
+    Loading the folder again registers its files anew and leaves the same cells and report.
+    """
+    listing, lines = read_line_folder(spark, folder)
+    file_publish(spark, listing, lines, registry, topic, bootstrap_servers, topic_folder,
+                 join_path(output_root, "rejected_lines"))
+    messages = (topic_stream(spark, bootstrap_servers, [topic]) if bootstrap_servers
+                else message_files_stream(spark, topic_folder))
+    sensor_ingest(messages, output_root, registry, checkpoint, {"availableNow": True},
+                  show_progress=False).awaitTermination()
+    job = SensorIngest(output_root, registry)
+    published = files.envelopes(files.classify_lines(lines)).groupBy("filename").agg(
+        F.count("*").alias("published"))
+    return (listing.join(published, "filename", "left").join(job.completion_status(spark), "filename")
+            .join(job.cells_per_file(spark), "filename", "left").fillna(0, ["published", "cells"])
+            .select("filename", "size_bytes", "lines", "published", "expected", "pending", "complete", "cells"))
+
+
+def behavior_to_sql(spark: SparkSession, messages: DataFrame, output_root: str, checkpoint: str, url: str,
+                    sql_table: str, properties: dict[str, str] | None = None) -> bool:
+    """Ingest all behaviour messages there are, then replace the SQL table of recommendations."""
+    behavior_ingest(messages, output_root, checkpoint, {"availableNow": True}).awaitTermination()
+    return recommend_to_sql(spark, BehaviorIngest(output_root).cells(spark), url, sql_table, properties)
+
+
 def completion_status(spark: SparkSession, output_root: str, registry: str) -> DataFrame:
     """The sensor ingest's per-file status; readable while the stream runs."""
     return SensorIngest(output_root, registry).completion_status(spark)

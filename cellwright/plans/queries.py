@@ -128,10 +128,7 @@ def rowkey_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def cell_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store cells merged with the cells of accepted sensor envelopes."""
-    incoming = envelopes.envelope_cells(_envelopes(spark, folder)).withColumn(
-        "version", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', "
-                          "publish_ts) div 1000"))
-    return cells.upsert_cells(_table(spark, folder, "store_cells"), incoming)
+    return cells.merge_envelopes(_table(spark, folder, "store_cells"), _table(spark, folder, "sensor_messages"))
 
 
 # Scanned rows ----------------------------------------------------------------
@@ -180,6 +177,11 @@ def recommend_from_scan(spark: SparkSession, folder: str) -> DataFrame:
     return rec.format_recommendations(_trained(scanned_ratings(spark, folder))[0])
 
 
+def recommend_evaluate(spark: SparkSession, folder: str, rank: int = 1, k: int = 3) -> DataFrame:
+    """Whether each active user's newest item is among those recommended without it."""
+    return rec.evaluate(_table(spark, folder, "store_cells"), k=k, settings=rec.AlsSettings(rank=rank))
+
+
 # Sensor envelopes ----------------------------------------------------------------
 
 def _envelopes(spark: SparkSession, folder: str) -> DataFrame:

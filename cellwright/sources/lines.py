@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwright.operators.sequence import dense_sequence
+
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files under ``path``, blank lines included.
@@ -20,3 +24,31 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
         F.struct(F.col("_metadata.file_block_start").alias("split_start"),
                  F.monotonically_increasing_id().alias("position")).alias("line_order"),
         F.col("value").alias("line"))
+
+
+def read_line_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """All text files below a folder: their listing and their numbered lines.
+
+    The listing has ``filename`` (the path inside the folder), ``size_bytes`` and
+    ``lines``, for empty files too. Lines have ``filename, line_no, line``, numbered
+    from 1 in each file. Only a newline ends a line, and large files are read in
+    parallel parts.
+    """
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    root = files.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    named = [(unquote(file).split(root, 1)[1],) for file in raw.inputFiles()]
+
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.substring(decoded, F.locate(root, decoded) + len(root), F.length(decoded)).alias("filename")
+    sizes = raw.select(name, F.col("_metadata.file_size").alias("size")).groupBy("filename").agg(
+        F.max("size").alias("size"), F.count("*").alias("n"))
+    zero = F.lit(0).cast("bigint")
+    listing = spark.createDataFrame(named, "filename string").join(sizes, "filename", "left").select(
+        "filename", F.coalesce("size", zero).alias("size_bytes"), F.coalesce("n", zero).alias("lines"))
+
+    placed = raw.select(name, F.col("_metadata.file_block_start").alias("part"),
+                        F.monotonically_increasing_id().alias("position"), F.col("value").alias("line"))
+    lines = dense_sequence(placed, ["filename", "part", "position"], "line_no", start=1, within=1)
+    return listing, lines.select("filename", "line_no", "line")

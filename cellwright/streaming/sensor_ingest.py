@@ -32,7 +32,7 @@ from cellwright.session import ensure_settings, join_path
 from cellwright.streaming.tables import read_or_empty, write_batch
 
 CELLS_SCHEMA = ("topic string, partition int, offset bigint, publish_ts timestamp_ntz, "
-                "rowkey string, family string, qualifier string, value string, "
+                "filename string, rowkey string, family string, qualifier string, value string, "
                 "tablename string, batch_id bigint")
 REJECTS_SCHEMA = ("topic string, partition int, offset bigint, publish_ts timestamp_ntz, "
                   "value binary, reject_reason string, batch_id bigint")
@@ -170,6 +170,12 @@ class SensorIngest:
         return joined.select("filename", "expected", pending.alias("pending"),
                              (pending == 0).alias("complete"))
 
+    def cells_per_file(self, spark) -> DataFrame:
+        """How many distinct cells the envelopes of each file have written."""
+        cells = read_or_empty(spark, self.path("cells"), CELLS_SCHEMA)
+        return (cells.select("filename", "tablename", "rowkey", "family", "qualifier").distinct()
+                .groupBy("filename").agg(F.count("*").alias("cells")))
+
     def progress(self, spark) -> DataFrame:
         return read_or_empty(spark, self.path("progress"), PROGRESS_SCHEMA)
 

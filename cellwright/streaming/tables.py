@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a Parquet table with a fixed schema, or an empty frame if it was never written."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -21,3 +22,9 @@ def write_batch(df: DataFrame, path: str, partition_cols: list[str]) -> None:
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols)
      .parquet(path))
+
+
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose keys the table does not hold yet, so that a rerun adds nothing."""
+    stored = read_or_empty(rows.sparkSession, path, rows.schema).select(*keys)
+    rows.join(stored, keys, "left_anti").select(*rows.columns).write.mode("append").parquet(path)
