@@ -30,7 +30,7 @@ def shard_documents(docs: DataFrame, shards: int = 24, text: str = "text", key:
     own = F.col("row")
     rows = boxed(docs).select(
         "row", (F.octet_length(whole_text(own[text])) + F.lit(row_bytes)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(own[text]), 64 - GROUP_BITS).cast("int").alias("group"))
+        F.shiftrightunsigned(F.xxhash64(whole_text(own[text])), 64 - GROUP_BITS).cast("int").alias("group"))
     groups = rows.groupBy("group").agg(F.sum("size"), F.count("*")).sort("group").collect()
     cuts = minimax_cuts([g[1] for g in groups], shards)
     starts = [groups[c][0] for c in cuts if c < len(groups)]
