@@ -15,7 +15,13 @@ from cellwright.session import join_path
 
 REGISTRATION_SCHEMA = ("filename string, manifest_version bigint, expected bigint, "
                        "open boolean, registered_at timestamp_ntz")
-KEY_SCHEMA = "filename string, manifest_version bigint, rowkey string"
+KEY_SCHEMA = "filename string, manifest_version bigint, rowkey string, bucket int"
+FILE_BUCKETS = 64
+
+
+def file_bucket():
+    """The partition that holds a file's keys, so that a batch reads only those of its files."""
+    return F.pmod(F.hash("filename"), F.lit(FILE_BUCKETS)).cast("int")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -73,7 +79,8 @@ def register(spark: SparkSession, registry: str, counts: DataFrame,
     regs = regs.checkpoint(eager=True)
     keys = manifest_rows.select("filename", "rowkey").join(
         regs.select("filename", "manifest_version"), "filename")
-    keys.select("filename", "manifest_version", "rowkey") \
-        .write.mode("append").parquet(join_path(registry, "manifest_keys"))
+    (keys.select("filename", "manifest_version", "rowkey", file_bucket().alias("bucket"))
+     .hint("rebalance", "bucket").write.mode("append").partitionBy("bucket")
+     .parquet(join_path(registry, "manifest_keys")))
     regs.write.mode("append").parquet(join_path(registry, "registrations"))
     return regs

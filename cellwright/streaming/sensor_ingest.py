@@ -6,14 +6,14 @@ Per micro-batch, in this order:
 2. write the cells, partitioned by destination table (the routing);
 3. write rejected messages with their reason (they acknowledge nothing);
 4. write acknowledgements (filename, rowkey), only after the cells are written;
-5. update completion status for the files this batch touched: their pending
-   keys shrink by the batch's acknowledgements;
+5. store the expected keys that arrived for the first time, and the completion
+   status of all files;
 6. record per-file counts of distinct acknowledged keys for progress displays.
 
-Pending keys live in a table partitioned by batch id: a file's newest partition
-holds what is still missing. A batch reads only the files it touches, so its cost
-follows the batch, not the history. A file registered again (a newer manifest
-version) starts from its full manifest.
+Delivered keys are partitioned by a hash of the file name, and each batch's status
+is a full snapshot. A batch reads the snapshot before it and the keys in the
+partitions of its own files, not the whole history. A file registered again (a newer
+manifest version) starts from its full manifest.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cellwright.functions.decimals import reading_decimal
 from cellwright.operators.envelopes import (COORDINATES, accepted, envelope_cells,
                                             latest_envelope_cells, parse_envelopes)
-from cellwright.operators.registry import current_manifest, current_registrations
+from cellwright.operators.registry import current_manifest, current_registrations, file_bucket
 from cellwright.session import ensure_settings, join_path
 from cellwright.streaming.tables import read_or_empty, write_batch
 
@@ -38,7 +38,8 @@ REJECTS_SCHEMA = ("topic string, partition int, offset bigint, publish_ts timest
                   "value binary, reject_reason string, batch_id bigint")
 ACKS_SCHEMA = ("filename string, rowkey string, deliveries bigint, first_ts timestamp_ntz, "
                "batch_id bigint")
-PENDING_SCHEMA = "filename string, manifest_version bigint, rowkey string, batch_id bigint"
+DELIVERED_SCHEMA = ("filename string, manifest_version bigint, rowkey string, bucket int, "
+                    "batch_id bigint")
 STATUS_SCHEMA = ("filename string, manifest_version bigint, expected bigint, pending bigint, "
                  "complete boolean, batch_id bigint")
 PROGRESS_SCHEMA = "filename string, acked bigint, batch_id bigint"
@@ -89,48 +90,29 @@ class SensorIngest:
             envelopes.unpersist()
 
     def _update_status(self, spark, batch_acks: DataFrame, batch_id: int) -> None:
-        touched = batch_acks.select("filename").distinct()
-        registered = current_registrations(spark, self.registry) \
-            .join(touched, "filename", "left_semi") \
-            .select("filename", "manifest_version", "expected")
-        previous = (read_or_empty(spark, self.path("status"), STATUS_SCHEMA)
-                    .where(F.col("batch_id") < batch_id)
-                    .join(touched, "filename", "left_semi")
-                    .groupBy("filename")
-                    .agg(F.max_by(F.struct("manifest_version", "batch_id"), "batch_id")
-                         .alias("_s"))
-                    .select("filename", F.col("_s.manifest_version").alias("_prev_version"),
-                            F.col("_s.batch_id").alias("_prev_batch")))
-        plan = registered.join(previous, "filename", "left")
-        continuing = plan.where(F.col("_prev_version") == F.col("manifest_version"))
-        fresh = plan.where(F.col("_prev_version").isNull()
-                           | (F.col("_prev_version") != F.col("manifest_version")))
-        carried = (read_or_empty(spark, self.path("pending"), PENDING_SCHEMA)
-                   .join(continuing.select("filename", "manifest_version",
-                                           F.col("_prev_batch").alias("batch_id")),
-                         ["filename", "manifest_version", "batch_id"], "left_semi")
-                   .select("filename", "manifest_version", "rowkey"))
-        restarted = (current_manifest(spark, self.registry)
-                     .join(fresh.select("filename", "manifest_version"),
-                           ["filename", "manifest_version"], "left_semi")
-                     .select("filename", "manifest_version", "rowkey"))
-        pending = (carried.unionByName(restarted)
-                   .join(batch_acks.select("filename", "rowkey"), ["filename", "rowkey"],
-                         "left_anti")
-                   .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        pending = pending.persist()
+        acked = batch_acks.select("filename", "rowkey", file_bucket().alias("bucket"))
+        buckets = [row.bucket for row in acked.select("bucket").distinct().collect()]
+        earlier = read_or_empty(spark, self.path("delivered"), DELIVERED_SCHEMA).where(
+            F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id))
+        delivered = (current_manifest(spark, self.registry).where(F.col("bucket").isin(buckets))
+                     .join(acked.drop("bucket"), ["filename", "rowkey"], "left_semi")
+                     .join(earlier, ["filename", "manifest_version", "rowkey"], "left_anti")
+                     .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                     .select(*_columns(DELIVERED_SCHEMA)).persist())
         try:
-            write_batch(pending.select(*_columns(PENDING_SCHEMA)), self.path("pending"),
-                        ["batch_id"])
-            counts = pending.groupBy("filename").agg(F.count(F.lit(1)).alias("_pending"))
-            status = (registered.join(counts, "filename", "left")
-                      .select("filename", "manifest_version", "expected",
-                              F.coalesce("_pending", F.lit(0)).cast("bigint").alias("pending"))
-                      .withColumn("complete", F.col("pending") == 0)
-                      .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            write_batch(delivered.hint("rebalance", "bucket"), self.path("delivered"), ["bucket", "batch_id"])
+            file = ["filename", "manifest_version"]
+            before = read_or_empty(spark, self.path("status"), STATUS_SCHEMA).where(
+                F.col("batch_id") == batch_id - 1).select(*file, F.col("pending").alias("_before"))
+            counts = delivered.groupBy(*file).agg(F.count(F.lit(1)).alias("_new"))
+            pending = F.coalesce("_before", "expected") - F.coalesce("_new", F.lit(0))
+            status = (current_registrations(spark, self.registry).select(*file, "expected")
+                      .join(before, file, "left").join(counts, file, "left")
+                      .select(*file, "expected", pending.alias("pending"), (pending == 0).alias("complete"),
+                              F.lit(batch_id).cast("bigint").alias("batch_id")))
             write_batch(status, self.path("status"), ["batch_id"])
         finally:
-            pending.unpersist()
+            delivered.unpersist()
 
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None,
               query_name: str | None = None) -> StreamingQuery:
@@ -156,14 +138,15 @@ class SensorIngest:
                              reading_decimal(F.col("value")).alias("reading"))
 
     def completion_status(self, spark) -> DataFrame:
-        """Per registered file: expected, pending, complete, from its newest status row.
+        """Per registered file: expected, pending, complete, from the newest snapshot.
 
-        Files not touched since their newest registration are pending in full.
+        Files registered since then are pending in full.
         """
         regs = current_registrations(spark, self.registry)
-        latest = (read_or_empty(spark, self.path("status"), STATUS_SCHEMA)
-                  .groupBy("filename")
-                  .agg(F.max_by(F.struct("manifest_version", "pending"), "batch_id").alias("_s")))
+        status = read_or_empty(spark, self.path("status"), STATUS_SCHEMA)
+        newest = status.agg(F.max("batch_id")).first()[0]
+        latest = status.where(F.col("batch_id") == F.lit(newest)).select(
+            "filename", F.struct("manifest_version", "pending").alias("_s"))
         joined = regs.join(latest, "filename", "left")
         same = F.col("_s.manifest_version") == F.col("manifest_version")
         pending = F.when(same, F.col("_s.pending")).otherwise(F.col("expected"))
