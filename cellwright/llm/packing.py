@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,15 +17,25 @@ from cellwright.llm.tables import column, whole_text
 
 TEXT_PER_TASK, MOST_TASKS = 16 << 20, 100_000
 # How byte-level BPE splits a text before merging, and the end-of-text token's id.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
 SPECIAL = {"<|endoftext|>": 50256}
+# White space of which all but the last character before a word is one token run. The split
+# pattern cannot look ahead over about a million characters, so such runs are cut out first.
+LONG_RUN = 1 << 16
+LONG_SPACE = re.compile(r"((?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{%d,}(?:\Z|(?=[^\S\x1c-\x1f][\S\x1c-\x1f])))" % LONG_RUN)
 
 
 def byte_encoder(ranks: bytes) -> Callable[[str], bytes]:
     """Encodes a text to little-endian unsigned 32-bit ids, given a file of base64 tokens and ranks."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens=SPECIAL)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+
+    def encode(text: str) -> bytes:
+        parts = LONG_SPACE.split(text) if len(text) > LONG_RUN else [text]
+        return b"".join(encoding.encode_to_numpy(part, allowed_special="all").astype("<u4", copy=False).tobytes()
+                        for part in parts)
+
+    return encode
 
 
 class OpenBins:

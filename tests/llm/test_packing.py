@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 from tokenizers import Tokenizer
 
-from cellwright.llm.packing import OpenBins, byte_encoder, pack_documents
+from cellwright.llm.packing import LONG_RUN, OpenBins, byte_encoder, pack_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 DEFINITION = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")  # the same vocabulary
@@ -24,6 +24,15 @@ def test_ids_match_the_tokenizer_definition(documents):
         assert got == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_long_runs_of_one_kind_are_encoded_whole():
+    whole = Tokenizer.from_file(DEFINITION)
+    with open(PATH, "rb") as file:
+        encode = byte_encoder(file.read())
+    for run in (LONG_RUN - 1, LONG_RUN, LONG_RUN + 1, 1_500_000):
+        for text in (" " * run, "a" + " " * run + "b", "\n" * run + "\x1c.", "x  " + "\t \n" * (run // 3) + " y  z"):
+            assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_uses_the_fullest_bin_that_has_room():
     bins = OpenBins(10, limit=2)
     assert [bins.place(n) for n in (6, 7, 3, 4)] == [(0, 0), (1, 0), (1, 7), (0, 6)]
