@@ -56,30 +56,39 @@ def current_manifest(spark: SparkSession, registry: str) -> DataFrame:
     return read_manifest_keys(spark, registry).join(regs, ["filename", "manifest_version"])
 
 
-def register(spark: SparkSession, registry: str, counts: DataFrame,
+def register(spark: SparkSession, registry: str, listing: DataFrame,
              manifest_rows: DataFrame, registered_at=None) -> DataFrame:
-    """Register manifests for the files of ``counts`` (filename, expected).
+    """Register the files of ``listing`` with their keys in ``manifest_rows`` (filename, rowkey).
 
-    Each file gets the version after its newest one. Keys are written before the
-    registration rows, so a reader never sees a registration without its keys.
-    Returns the new registration rows.
+    Each file gets the version after its newest one; a file without keys expects
+    nothing. Keys are written before the registration rows, so a reader never sees a
+    registration without its keys. Returns the new registration rows.
     """
+    keys = manifest_rows.select("filename", "rowkey").persist()  # read from the files' text only once
+    try:
+        return _write_registrations(spark, registry, listing, keys, registered_at)
+    finally:
+        keys.unpersist()
+
+
+def _write_registrations(spark: SparkSession, registry: str, listing: DataFrame, keys: DataFrame,
+                         registered_at) -> DataFrame:
     previous = (read_registrations(spark, registry).groupBy("filename")
                 .agg(F.max("manifest_version").alias("_prev")))
     at = F.lit(registered_at).cast("timestamp_ntz") if registered_at is not None \
         else F.localtimestamp()
-    regs = (counts.select("filename", "expected")
+    counts = keys.groupBy("filename").agg(F.count(F.lit(1)).alias("_keys"))
+    expected = F.coalesce("_keys", F.lit(0).cast("bigint"))
+    regs = (listing.select("filename").join(counts, "filename", "left")
             .join(previous, "filename", "left")
             .select("filename",
                     (F.coalesce("_prev", F.lit(0)) + 1).cast("bigint").alias("manifest_version"),
-                    F.col("expected").cast("bigint").alias("expected"),
-                    (F.col("expected") > 0).alias("open"),
+                    expected.alias("expected"), (expected > 0).alias("open"),
                     at.alias("registered_at")))
     # Pin the versions: the registry is about to change under the plan that read it.
     regs = regs.checkpoint(eager=True)
-    keys = manifest_rows.select("filename", "rowkey").join(
-        regs.select("filename", "manifest_version"), "filename")
-    (keys.select("filename", "manifest_version", "rowkey", file_bucket().alias("bucket"))
+    versioned = keys.join(regs.select("filename", "manifest_version"), "filename")
+    (versioned.select("filename", "manifest_version", "rowkey", file_bucket().alias("bucket"))
      .hint("rebalance", "bucket").write.mode("append").partitionBy("bucket")
      .parquet(join_path(registry, "manifest_keys")))
     regs.write.mode("append").parquet(join_path(registry, "registrations"))

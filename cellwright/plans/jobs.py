@@ -83,9 +83,7 @@ def file_publish(spark: SparkSession, listing: DataFrame, lines: DataFrame, regi
     ensure_settings(spark)
     classified = files.classify_lines(files.listed_lines(lines, listing)).persist()
     try:
-        manifest_rows = files.manifest(classified)
-        counts = files.manifest_counts(listing, classified, manifest_rows)
-        regs = registry_ops.register(spark, registry, counts, manifest_rows)
+        regs = registry_ops.register(spark, registry, listing, files.manifest(classified))
         if rejects_path:
             append_new(files.publish_rejects(classified), rejects_path, ["filename", "line_no"])
         envelopes = (files.envelopes(classified)

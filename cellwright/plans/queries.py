@@ -334,11 +334,8 @@ def bulk_load(spark: SparkSession, folder: str) -> DataFrame:
 # return a DataFrame over what it wrote.
 
 def _register_listed_files(spark: SparkSession, folder: str, registry: str) -> DataFrame:
-    classified = _classified(spark, folder)
-    manifest_rows = files.manifest(classified)
-    counts = files.manifest_counts(_table(spark, folder, "sensor_files"), classified,
-                                   manifest_rows)
-    return registry_ops.register(spark, registry, counts, manifest_rows)
+    return registry_ops.register(spark, registry, _table(spark, folder, "sensor_files"),
+                                 manifest_build(spark, folder))
 
 
 def manifest_register(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,8 +121,7 @@ def test_sensor_ingest_matches_batch_queries(spark, scratch_dir):
     classified = file_ops.classify_lines(spark.read.parquet(
         os.path.join(folder, "sensor_file_lines.parquet")).where(F.col("filename") == done[0]))
     manifest_rows = file_ops.manifest(classified)
-    counts = manifest_rows.groupBy("filename").agg(F.count(F.lit(1)).alias("expected"))
-    registry_ops.register(spark, registry, counts, manifest_rows)
+    registry_ops.register(spark, registry, manifest_rows.select("filename").distinct(), manifest_rows)
     again = job.completion_status(spark).where(F.col("filename") == done[0]).first()
     assert again.pending == again.expected and not again.complete
     assert regs.count() > 0
