@@ -54,8 +54,12 @@ LICENCES: list[tuple[str, tuple[str, ...]]] = [
 ]
 
 # A line break inside a sentence is ordinary white space, but one line of a longer run
-# may also hold a whole notice, so a sentence is looked up whole and line by line.
-SENTENCE_END = r"(?<=[.!?])\s+|(?<=:)[ \t]*\n\s*"
+# may also hold a whole notice, so a sentence is looked up whole and then line by line.
+# Titles and copyright lines often lack a full stop: a sentence also ends at a line without
+# letters and digits (blank, or only comment marks) and before a line that opens a known one.
+OPENINGS = "|".join(sorted({r"\s+".join(map(re.escape, s.split()[:3])) for s in SENTENCES.values()}))
+SENTENCE_END = (r"(?<=[.!?])\s+|(?<=:)[ \t]*\n\s*|\n[^\p{L}\p{N}]*\n"
+                rf"|\n(?=[^\p{{L}}\p{{N}}\n]*+(?:{OPENINGS}))")
 FIRST_CODE = 0xE000  # private-use characters stand for the identifiers
 
 
@@ -78,16 +82,16 @@ def find_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     rules = {"".join(code_of[s] for s in sequence): name for name, sequence in LICENCES}
     literal = lambda table: F.create_map(*[F.lit(x) for pair in table.items() for x in pair])
 
-    def readings(sentence: Column) -> Column:
-        lines = F.split(sentence, "\n")
-        return F.when(F.size(lines) > 1, F.concat(F.array(sentence), lines)).otherwise(lines)
-
     def code(sentence: Column) -> Column:
         return let(normalised(sentence), lambda s: F.when(
             s.isin(list(codes)), F.element_at(literal(codes), s)).otherwise(""))
 
-    sentences = F.flatten(F.transform(F.split(whole_text(F.col("row")[text]), SENTENCE_END), readings))
-    sequence = F.array_join(F.transform(sentences, code), "")
+    def codes_in(sentence: Column) -> Column:
+        return let(code(sentence), lambda whole: F.when((whole != "") | ~F.contains(sentence, F.lit("\n")), whole)
+                   .otherwise(F.array_join(F.transform(F.split(sentence, "\n"), code), "")))
+
+    sentences = F.split(whole_text(F.col("row")[text]), SENTENCE_END)
+    sequence = F.array_join(F.transform(sentences, codes_in), "")
     matches = F.regexp_extract_all(sequence, F.lit("|".join(rules)), F.lit(0))
     return unboxed(boxed(docs), licences=F.transform(
         matches, lambda m: F.element_at(literal(rules), m)))

@@ -1,3 +1,4 @@
+import textwrap
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -96,3 +97,21 @@ def test_licences_by_ordered_sentences(spark, odd_documents):
         assert row.licences == texts[row.text], row.text
     assert all(r.licences == [] for r in find_licences(odd_documents).collect())
     assert find_licences(odd_documents.limit(0)).count() == 0
+
+
+def test_wrapped_licences_below_a_copyright_line(spark):
+    # Licence files and source headers made up for the test.
+    def laid_out(names, mark, gap, head="Copyright (c) 2024 Jane Doe"):
+        paragraphs = [head, *[textwrap.fill(SENTENCES[n], 70) for n in names]]
+        return "\n".join((mark + line).rstrip() for line in gap.join(paragraphs).split("\n")) + "\n"
+
+    known = {"MIT": ("mit-grant", "mit-notice", "mit-warranty"), "ISC": ("isc-grant",),
+             "BSD-2-Clause": ("bsd-grant", "bsd-source", "bsd-binary"),
+             "BSD-3-Clause": ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"),
+             "Apache-2.0": ("apache-header", "apache-copy"), "GPL-3.0-or-later": ("gpl-redistribute",)}
+    texts = {laid_out(names, mark, gap): [name] for name, names in known.items()
+             for mark in ("", "# ", " * ", "// ") for gap in ("\n\n", "\n", "\n\n\n")}
+    texts["/*\n * Licensed under the MIT License.\n */\n"] = ["MIT"]
+    texts["Jane Doe\n\nLicensed under CC BY 4.0\n"] = ["CC-BY-4.0"]
+    for row in find_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect():
+        assert row.licences == texts[row.text], row.text
