@@ -31,6 +31,7 @@ SENTENCES: dict[str, str] = {
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0.",
     "cc-by-4": "Licensed under CC BY 4.0.",
     "cc-by-sa-4": "Licensed under CC BY-SA 4.0.",
+    "reserved": "All rights reserved.",
 }
 
 # Licence rules in order: the first whose sentences follow each other wins.
@@ -51,6 +52,7 @@ LICENCES: list[tuple[str, tuple[str, ...]]] = [
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
     ("CC-BY-4.0", ("cc-by-4",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
+    ("All-Rights-Reserved", ("reserved",)),
 ]
 
 # A line break inside a sentence is ordinary white space, but one line of a longer run
@@ -73,8 +75,10 @@ def find_licences(docs: DataFrame, text: str = "text") -> DataFrame:
 
     The known sentences of a text form a sequence of identifiers; the ordered rules
     are matched against it from left to right, each sentence counting once. Unknown
-    sentences in between (names, years) do not break a sequence. Null and empty texts
-    have an empty list. An input column ``licences`` is replaced.
+    sentences in between (names, years) do not break a sequence. Reserved rights count
+    unless a licence follows as the next known sentence: the line then belongs to its
+    copyright notice. Null and empty texts have an empty list. An input column
+    ``licences`` is replaced.
     """
     codes = {re.sub(r"[\W_]+", " ", sentence.lower()).strip(): chr(FIRST_CODE + i)
              for i, sentence in enumerate(SENTENCES.values())}
@@ -92,6 +96,8 @@ def find_licences(docs: DataFrame, text: str = "text") -> DataFrame:
 
     sentences = F.split(whole_text(F.col("row")[text]), SENTENCE_END)
     sequence = F.array_join(F.transform(sentences, codes_in), "")
-    matches = F.regexp_extract_all(sequence, F.lit("|".join(rules)), F.lit(0))
+    reserved = code_of["reserved"]
+    granted = "|".join(r for r in rules if r != reserved)
+    matches = F.regexp_extract_all(sequence, F.lit(f"{granted}|{reserved}(?!{reserved}*+(?:{granted}))"), F.lit(0))
     return unboxed(boxed(docs), licences=F.transform(
         matches, lambda m: F.element_at(literal(rules), m)))

@@ -115,3 +115,12 @@ def test_wrapped_licences_below_a_copyright_line(spark):
     texts["Jane Doe\n\nLicensed under CC BY 4.0\n"] = ["CC-BY-4.0"]
     for row in find_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect():
         assert row.licences == texts[row.text], row.text
+
+
+def test_reserved_rights_count_unless_a_licence_follows(spark):
+    bsd = "\n".join(SENTENCES[n] for n in ("bsd-grant", "bsd-source", "bsd-binary"))
+    texts = {"Some notes\nAll rights reserved.\nMore notes": ["All-Rights-Reserved"],
+             "Copyright (c) 2024 Jane Doe\nAll rights reserved.\n\n" + bsd: ["BSD-2-Clause"],
+             "Released under the MIT License.\nAll Rights Reserved.": ["MIT", "All-Rights-Reserved"]}
+    for row in find_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect():
+        assert row.licences == texts[row.text], row.text
