@@ -8,18 +8,30 @@ from cellwright.llm.line_dedup import drop_shared_lines
 from cellwright.llm.mixing import mix_documents, probability, rake, tempered_targets
 
 
+def long_passages(text):
+    """Places and lines of each long line, and of each short one with neighbours after or before it."""
+    lines = [(i, b) for i, line in enumerate((text or "").split("\n")) if (b := line.strip(" \t\n\x0b\x0c\r"))]
+    for at in range(len(lines)):
+        ways = (lines[at:end] for end in range(at + 1, len(lines) + 1)), (lines[start:at + 1] for start in range(at, -1, -1))
+        for way in ways:
+            if found := next((w for w in way if sum(len(b.encode()) for _, b in w) >= 30), None):
+                yield {i for i, _ in found}, tuple(b for _, b in found)
+
+
 def without_shared(rows, limit):
     sites, keeper = defaultdict(set), {}
     for key, site, text in rows:
-        for line in (text or "").split("\n"):
-            if bare := line.strip(" \t\n\x0b\x0c\r"):
-                sites[bare].add(site)
-                if key is not None:
-                    keeper[bare] = min(key, keeper.get(bare, key))
-    shared = {line for line, found in sites.items() if len(found - {None}) >= limit}
-    keep = lambda key, line: (b := line.strip(" \t\n\x0b\x0c\r")) not in shared or keeper.get(b) == key
-    return sorted((str(key), text if text is None else "\n".join(x for x in text.split("\n") if keep(key, x)) or "")
-                  for key, site, text in rows)
+        for _, passage in long_passages(text):
+            sites[passage].add(site)
+            if key is not None:
+                keeper[passage] = min(key, keeper.get(passage, key))
+
+    def kept(key, text):
+        gone = set().union(*(places for places, p in long_passages(text)
+                             if len(sites[p] - {None}) >= limit and keeper.get(p) not in (None, key)))
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+
+    return sorted((str(key), text if text is None else kept(key, text)) for key, site, text in rows)
 
 
 def test_shared_lines_stay_in_one_document(documents, odd_documents):
@@ -32,12 +44,23 @@ def test_shared_lines_stay_in_one_document(documents, odd_documents):
 
 
 def test_near_the_limit_sites_are_counted_exactly(spark):
-    rows = [(100 * n + i, f"line {n}\nown {n} {i}", f"site{i}") for n in range(96, 105) for i in range(n)]
+    rows = [(100 * n + i, f"This line is on {n} different sites\nown {n} {i}", f"site{i}") for n in range(96, 105) for i in range(n)]
     got = drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=100)
     removed = {r.n for r in got.where("removed_lines > 0").select(F.floor(F.col("doc_id") / 100).alias("n")).distinct().collect()}
     assert got.agg(F.sum("removed_lines")).first()[0] == sum(n - 1 for n in range(100, 105)) and len(removed) >= 5
 
 
+def test_clean_documents_stay_unchanged_as_the_table_grows(spark):
+    # Documents made up for the test: short lines shared by chance or, in a menu, as a block.
+    for n in (30, 3000):
+        clean = [(i, f"The end.\nDocument {i} has a long line of its own\n}}\n\n}}\nOf.", f"site{i % 20}") for i in range(n)]
+        menu = [(n + i, f"Home\nAbout this site\n\nContact\nTerms of use\nText {i}", f"site{i}") for i in range(4)]
+        got = drop_shared_lines(spark.createDataFrame(clean + menu, "doc_id long, text string, source string"))
+        assert got.where((F.col("doc_id") < n) & (F.col("removed_lines") > 0)).count() == 0
+        assert [r.text for r in got.where(F.col("doc_id") > n).orderBy("doc_id").collect()] == [
+            f"\nText {i}" for i in range(1, 4)]
+
+
 def test_raking_meets_all_margins():
     cells = {(a, b): float(3 * i + j + 1) for i, a in enumerate("xyz") for j, b in enumerate("pq")}
     targets = [{"x": 0.5, "y": 0.3, "z": 0.2}, {"p": 0.4, "q": 0.6}]
