@@ -8,10 +8,11 @@ from operator import mul, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwright.llm.tables import boxed, column, unboxed, whole_text
+from cellwright.llm.tables import boxed, column, stored, unboxed, whole_text
 
 OTHER, MOST_FACTOR = "*", 1e3
-Targets = dict[str, dict[str, float]]
+MOST_LISTED, MOST_CELLS = 1_000, 10_000  # values and combinations raked on the driver; more stay in tables
+Targets = dict[str, dict[str, float] | DataFrame]
 
 
 def topic_of(text: Column, signs: dict[str, list[str]], default: str = "general") -> Column:
@@ -72,21 +73,66 @@ def probability(factors: list[dict[str, float]], cell: tuple) -> float:
     return min(1.0, reduce(mul, (f[c] for f, c in zip(factors, cell))))
 
 
-def tempered_targets(docs: DataFrame, columns: list[str], exponent: float = 0.7, tokens: str = "tokens",
-                     least: float = 0.01) -> Targets:
+def needed(cells: DataFrame, name: str, target: DataFrame, keep: float) -> DataFrame:
+    """``reachable`` for tables: the tokens to ``need`` of each category, of ``keep`` in all."""
+    supply = stored(cells.groupBy(name).agg(F.sum("tokens").alias("supply")).join(
+        target.select(F.col("value").alias(name), "share"), name, "left").fillna(0.0, ["share"]), "supply")
+    scale, higher = 0.0, keep / (supply.agg(F.sum("share")).first()[0] or 1.0)
+    while higher > scale:
+        scale = higher
+        short = F.col("supply") <= F.col("share") * scale
+        whole, open_ = supply.agg(F.sum(F.when(short, F.col("supply")).otherwise(0.0)),
+                                  F.sum(F.when(short, 0.0).otherwise(F.col("share")))).first()
+        higher = (keep - whole) / open_ if open_ else scale
+    return supply.select(name, F.least("supply", F.col("share") * scale).alias("need"))
+
+
+def rake_tables(cells: DataFrame, targets: list[DataFrame], keep: float,
+                rounds: int = 300, tolerance: float = 1e-6) -> DataFrame:
+    """``rake`` for more cells than the driver should hold: adds each cell's ``probability``.
+
+    ``cells`` has a column for each dimension and ``tokens``; targets have ``value`` and ``share``.
+    """
+    names = cells.columns[:-1]
+    total = keep * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
+    factors = [stored(needed(cells, n, t, total).withColumn(f"{n}_factor", F.lit(1.0)), "factors")
+               for n, t in zip(names, targets)]
+
+    def weighed() -> DataFrame:
+        joined = reduce(lambda c, f: c.join(f.drop("need", "change"), f.columns[0]), factors, cells)
+        return joined.select(*names, "tokens", F.least(F.lit(1.0), reduce(
+            mul, (F.col(f"{n}_factor") for n in names), F.lit(1.0))).alias("probability"))
+
+    for _ in range(rounds):
+        change = 0.0
+        for d, name in enumerate(names):
+            now = weighed().groupBy(name).agg(F.sum(F.col("tokens") * F.col("probability")).alias("now"))
+            before, some = F.col(f"{name}_factor"), F.col("now") > 0
+            after = F.when(some, F.least(F.lit(MOST_FACTOR), before * F.col("need") / F.col("now"))).otherwise(before)
+            factors[d] = stored(factors[d].join(now, name).select(
+                name, "need", after.alias(f"{name}_factor"),
+                F.when(some, F.abs(after / before - 1)).otherwise(0.0).alias("change")), "factors")
+            change = max(change, factors[d].agg(F.max("change")).first()[0] or 0.0)
+        if change < tolerance:
+            break
+    return weighed()
+
+
+def tempered_targets(docs: DataFrame, columns: list[str], exponent: float = 0.7, tokens: str = "tokens") -> Targets:
     """Shares proportional to a power of the present ones, so that large values give way to small ones.
 
-    Values with less than ``least`` of all tokens are pooled, so at most 1 / ``least`` are listed.
+    Every value has a share of its own, null as ``*``. More than ``MOST_LISTED`` values
+    stay in a table of ``value`` and ``share``.
     """
     targets = {}
     for name in columns:
-        sums = docs.groupBy(column(name).cast("string").alias("value")).agg(F.sum(column(tokens)).alias("tokens"))
-        total = sums.agg(F.sum("tokens")).first()[0] or 0
-        listed = dict(sums.where(F.col("value").isNotNull() & (F.col("tokens") >= least * total)
-                                 & (F.col("tokens") > 0)).collect())
-        pooled = {OTHER: total - sum(listed.values())} if total > sum(listed.values()) else {}
-        powers = {c: (n / total) ** exponent for c, n in {**listed, **pooled}.items()}
-        targets[name] = {c: p / sum(powers.values()) for c, p in powers.items()}
+        sums = docs.groupBy(F.coalesce(column(name).cast("string"), F.lit(OTHER)).alias("value")).agg(
+            F.sum(column(tokens)).cast("double").alias("tokens")).where("tokens > 0")
+        powers = sums.select("value", F.pow("tokens", F.lit(exponent)).alias("power"))
+        total = powers.agg(F.sum("power")).first()[0]
+        shares = powers.select("value", (F.col("power") / F.lit(total)).alias("share"))
+        few = shares.limit(MOST_LISTED + 1).collect()
+        targets[name] = dict(map(tuple, few)) if len(few) <= MOST_LISTED else shares
     return targets
 
 
@@ -95,8 +141,9 @@ def mix_documents(docs: DataFrame, targets: Targets, keep: float = 0.8, tokens:
     """Sample rows so that expected token shares meet ``targets``; adds ``probability``.
 
     ``targets`` maps a column to shares by value; ``*`` stands for all other values
-    and null, and takes what the listed shares leave. Token sums by combination of
-    listed values, a number fixed by the targets, are raked to all shares at once.
+    and null, and takes what the listed shares leave. A table of ``value`` and
+    ``share`` serves for many values and lists all of them. Token sums by combination
+    of listed values are raked to all shares at once, in tables when they are many.
     The sample aims at ``keep`` of all tokens; values too rare for their share are
     kept whole.
 
@@ -105,17 +152,26 @@ def mix_documents(docs: DataFrame, targets: Targets, keep: float = 0.8, tokens:
     the rest of their combination. An empty table gives an empty result. An input
     column ``probability`` is replaced.
     """
-    shares = [{**t, OTHER: t.get(OTHER, max(0.0, 1 - sum(t.values())))} for t in targets.values()]
+    shares = [t if isinstance(t, DataFrame) else {**t, OTHER: t.get(OTHER, max(0.0, 1 - sum(t.values())))}
+              for t in targets.values()]
     own = F.col("row")
-    groups = [F.when(own[name].isin([c for c in share if c != OTHER]), own[name])
-              .otherwise(OTHER) for name, share in zip(targets, shares)]
+    groups = [F.coalesce(own[name].cast("string"), F.lit(OTHER)) if isinstance(share, DataFrame) else
+              F.when(own[name].isin([c for c in share if c != OTHER]), own[name]).otherwise(OTHER)
+              for name, share in zip(targets, shares)]
     names = [f"group{i}" for i in range(len(groups))]
     rows = boxed(docs).select("row", *[g.alias(n) for g, n in zip(groups, names)])
-    sums = rows.groupBy(*names).agg(F.sum(own[tokens]).alias("tokens")).collect()
-    cells = {tuple(r[:-1]): float(r[-1]) for r in sums if r[-1]}
-    factors = rake(cells, shares, keep)
-    chance = F.least(F.lit(1.0), reduce(mul, (
-        F.element_at(F.create_map(*[F.lit(x) for pair in f.items() for x in pair]), F.col(n))
-        for f, n in zip(factors, names))))
+    sums = stored(rows.groupBy(*names).agg(
+        F.coalesce(F.sum(own[tokens]), F.lit(0)).cast("double").alias("tokens")), "cells")
+    if any(isinstance(s, DataFrame) for s in shares) or sums.count() > MOST_CELLS:
+        tables = [s if isinstance(s, DataFrame) else docs.sparkSession.createDataFrame(
+            [(c, float(x)) for c, x in s.items()], "value string, share double") for s in shares]
+        chances = rake_tables(sums, tables, keep).drop("tokens")
+        rows, chance = rows.join(chances, names), F.col("probability")
+    else:
+        cells = {tuple(r[:-1]): r[-1] for r in sums.collect() if r[-1]}
+        factors = rake(cells, shares, keep)
+        chance = F.least(F.lit(1.0), reduce(mul, (
+            F.element_at(F.create_map(*[F.lit(x) for pair in f.items() for x in pair]), F.col(n))
+            for f, n in zip(factors, names))))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), own[key], own), 11) / F.lit(float(1 << 53))
     return unboxed(rows.where(draw < chance), probability=chance)

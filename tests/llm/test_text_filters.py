@@ -3,6 +3,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from cellwright.llm import mixing
 from cellwright.llm.licenses import LICENCES, SENTENCES, find_licences
 from cellwright.llm.line_dedup import drop_shared_lines
 from cellwright.llm.mixing import mix_documents, probability, rake, tempered_targets
@@ -96,6 +97,24 @@ def test_tempered_targets(spark):
     assert all(abs(got[c] - p / sum(powers.values())) < 1e-9 for c, p in powers.items())
 
 
+def test_every_value_has_its_own_target(spark):
+    docs = spark.range(150).selectExpr("concat('s', id) source", "id + 1 tokens")
+    listed = tempered_targets(docs, ["source"])["source"]
+    assert len(listed) == 150 and abs(listed["s99"] / listed["s9"] - 10 ** 0.7) < 1e-9
+
+
+def test_tables_of_targets_give_the_same_sample(spark, monkeypatch):
+    rows = [(i, f"s{i % 7}", "en" if i % 4 else None, 1 + i % 7) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, tokens long")
+    chances = {r.doc_id: r.probability for r in mix_documents(
+        docs, tempered_targets(docs, ["source", "lang"]), keep=0.5).collect()}
+    monkeypatch.setattr(mixing, "MOST_LISTED", 5)
+    tables = tempered_targets(docs, ["source", "lang"])
+    assert not isinstance(tables["source"], dict) and isinstance(tables["lang"], dict)
+    same = {r.doc_id: r.probability for r in mix_documents(docs, tables, keep=0.5).collect()}
+    assert same.keys() == chances.keys() and all(abs(same[k] - p) < 1e-4 for k, p in chances.items())
+
+
 def test_mixing_odd_rows(odd_documents):
     table = odd_documents.withColumn("tokens", F.when(F.col("doc_id") != 4, F.length("text")))
     got = mix_documents(table, {"lang": {"en": 0.5}, "source": {"a": 0.5, "absent": 0.2}})
