@@ -74,7 +74,7 @@ def measurements(text: Column) -> Column:
                 "n_symbols": F.length(t) - F.length(F.translate(t, "#*$%&|<>", "")),
                 "n_lines": F.size(l), "n_dup_lines": F.size(l) - F.size(F.array_distinct(l)),
                 "n_repeat_words": repeated_words(w), "n_upper": count(r"\p{Lu}+"),
-                "n_letters": count(r"\p{L}+")}.items()])))
+                "n_letters": count(r"[\p{L}\p{M}]+")}.items()])))
     return let(whole_text(text), measure)
 
 

@@ -85,3 +85,9 @@ def test_scores_of_odd_rows(odd_documents, spark):
 
 def test_isotonic_pools_violators():
     assert isotonic(np.arange(4.0), np.array([0, 1, 0, 1.0]), np.ones(4)) == ([0, 1.5, 3], [0, 0.5, 1])
+
+
+def test_vowel_signs_count_as_letters(spark):
+    text = "हिन्दी में लिखी हुई किताबें पढ़ने से बच्चों की भाषा सुधरती है"
+    row = rule_ledger(spark.createDataFrame([(text,)], "text string")).first()
+    assert row.n_letters == row.word_chars and not row.failures & Policy("", ("few_letters",)).mask
