@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwright.llm.divergence import source_divergence
 from cellwright.llm.embedding_dedup import embedding_groups
 from cellwright.llm.licenses import find_licences
 from cellwright.llm.line_dedup import drop_shared_lines
@@ -110,3 +111,8 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the embeddings of each label that have a cosine of 0.93 or more."""
     return embedding_groups(read_table(spark, folder, "embeddings"))
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit the sources of each language: how far apart they are, and which terms tell them apart."""
+    return source_divergence(read_table(spark, folder, "documents"))
