@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellwright.llm.divergence import source_divergence
 from cellwright.llm.embedding_dedup import embedding_groups
+from cellwright.llm.lexical_search import search_documents
 from cellwright.llm.licenses import find_licences
 from cellwright.llm.line_dedup import drop_shared_lines
 from cellwright.llm.mixing import mix_documents, tempered_targets, token_estimate, topic_of
@@ -116,3 +117,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Audit the sources of each language: how far apart they are, and which terms tell them apart."""
     return source_divergence(read_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that come closest to each benchmark item, to find leaked ones."""
+    return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -24,3 +24,8 @@ def odd_documents(spark):
     return spark.createDataFrame(
         [(*r, "kept", 7) for r in rows],
         "doc_id long, text string, lang string, source string, n_chars long, shard string, `row` int")
+
+
+@pytest.fixture(scope="session")
+def benchmark_items(spark):
+    return spark.read.parquet(os.path.join(data_root(), "sf0.001", "benchmark.parquet"))
