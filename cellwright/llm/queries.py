@@ -16,6 +16,7 @@ from cellwright.llm.mixing import mix_documents, tempered_targets, token_estimat
 from cellwright.llm.packing import pack_documents
 from cellwright.llm.quality_model import score_quality
 from cellwright.llm.quality_rules import BASE, STRICT, passes, rule_ledger
+from cellwright.llm.repeats import remove_repeats
 from cellwright.llm.sharding import shard_documents
 from cellwright.llm.simhash import simhash_groups
 from cellwright.llm.tables import stored
@@ -122,3 +123,11 @@ def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that come closest to each benchmark item, to find leaked ones."""
     return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Take from each document the passages of 50 bytes or more that an earlier one has."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", F.col("size").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

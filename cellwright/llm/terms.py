@@ -24,13 +24,13 @@ def term_bytes(digits: bool) -> np.ndarray:
     return table
 
 
-def shards(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of the batches in runs of about ``SHARD_BYTES`` of text; a longer text is a run of its own."""
+def shards(batches: Iterator[pa.RecordBatch], size: int = SHARD_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in runs of at most ``size`` bytes of ``text``; a longer text is a run of its own."""
     for batch in batches:
-        ends = raw(batch.column(text))[1]
+        ends = raw(batch.column("text"))[1]
         start = 0
         while start < len(batch):
-            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SHARD_BYTES, "right")) - 1)
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
 
