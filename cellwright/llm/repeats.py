@@ -1,9 +1,10 @@
 """Remove passages that an earlier document has too, byte by byte and without missing any.
 
 Suffix arrays find the repeats inside a shard. Across shards, every window of
-``length`` bytes goes by its anchor, the 16 bytes in it with the smallest hash: equal
+``length`` bytes goes by its anchor, the 20 bytes in it with the smallest hash: equal
 windows have equal anchors. Only anchors that two documents share lead to text being
-shuffled, and of a passage that many documents of a shard have, only the first copy.
+shuffled; copies of whole texts are set aside before, and of a passage that many
+documents of a shard have, only the first copy goes on.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from cellwright.llm.suffixes import repeats_previous, suffix_array, words
 from cellwright.llm.tables import column
 from cellwright.llm.terms import raw, shards
 
-ANCHOR = 16
+ANCHOR = 20
 SHARD = 3 << 19  # bytes of text in one suffix array
 LAST_KEY = 2**63 - 1  # stands for a null key, which no other key is greater than
-PIECES = "anchor long, key long, digest long, start long, stop long, piece binary"
+PIECES = "anchor long, key long, digest int, start long, stop long, piece binary"
 
 
 def windows(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -30,10 +31,11 @@ def windows(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     eight = words(data)
     hashed = eight * np.uint64(0x9E3779B97F4A7C15)
     hashed ^= hashed >> np.uint64(29)
-    hashed[:-8] += eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
-    hashed ^= hashed >> np.uint64(32)
-    hashed *= np.uint64(0xD6E8FEB86659FD93)
-    hashed ^= hashed >> np.uint64(32)
+    for step in (8, ANCHOR - 8):
+        hashed[:-step] += eight[step:] * np.uint64(0xC2B2AE3D27D4EB4F)
+        hashed *= np.uint64(0xD6E8FEB86659FD93)
+        hashed ^= hashed >> np.uint64(32)
+    hashed >>= np.uint64(16)  # six bytes tell enough anchors apart, and shuffle faster than eight
     wide, covered = length - ANCHOR + 1, 1
     while covered < wide:  # the least of the hashes from each place on
         step = min(covered, wide - covered)
@@ -73,12 +75,49 @@ def earlier_elsewhere(data: np.ndarray, keys: np.ndarray, length: int) -> np.nda
     return found
 
 
+def repeated_windows(pieces: pa.Array, anchor: np.ndarray, key: np.ndarray, length: int) -> np.ndarray:
+    """For every byte of the pieces, whether a window that a smaller key has too begins there.
+
+    Equal pieces need no comparison. Of the others, those that have their anchor to themselves repeat nothing.
+    """
+    code = pieces.dictionary_encode()
+    code, texts = code.indices.to_numpy().astype(np.int64), code.dictionary
+    order = np.lexsort((key, code))
+    first = order[np.append(True, np.diff(code[order]) > 0)[:len(order)]]  # of each text, in order of codes
+    _, group, number = np.unique(anchor[first], return_inverse=True, return_counts=True)
+    rivals = np.flatnonzero(number[group] > 1)
+
+    all_ends = raw(texts)[1]
+    found = np.zeros(all_ends[-1], bool)
+    data, ends = raw(texts.take(pa.array(rivals)))
+    keys = np.full(len(data), -1)
+    sizes = np.diff(ends) - length + 1
+    keys[spread(ends[:-1], sizes)] = np.repeat(key[first][rivals], sizes)
+    found[spread(all_ends[rivals], np.diff(ends))] = earlier_elsewhere(data, keys, length)
+
+    sizes = np.diff(all_ends)[code]
+    result = found[spread(all_ends[code], sizes)]
+    begin = np.append(0, np.cumsum(sizes))[:-1]
+    later = key > key[first][code]
+    result[spread(begin[later], sizes[later] - length + 1)] = True
+    return result
+
+
 def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the runs of true flags begin and end."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.view(np.int8), [0]])))
     return edges[::2], edges[1::2]
 
 
+def copies(texts: DataFrame) -> DataFrame:
+    """The spans of texts that a smaller key has whole."""
+    hashed = texts.select("key", "digest", F.octet_length("text").cast("long").alias("stop"),
+                          F.sha2("text", 256).alias("content"))
+    first = hashed.groupBy("content").agg(F.min("key").alias("first"))
+    return hashed.join(first, "content").where("key > first").select(
+        "key", "digest", F.lit(0).cast("long").alias("start"), "stop")
+
+
 def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
     """The anchors (key, anchors) of each document that another one has too.
 
@@ -87,15 +126,20 @@ def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
     """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
-            data, ends = raw(shard.column("text"))
-            starts, _, anchor = windows(data, ends, length)
-            key = shard.column("key").to_numpy()[np.searchsorted(ends, starts, "right") - 1]
+            parts = []
+            for part in shards([shard], SHARD):
+                data, ends = raw(part.column("text"))
+                starts, _, anchor = windows(data, ends, length)
+                parts.append((anchor, part.column("key").to_numpy()[np.searchsorted(ends, starts, "right") - 1]))
+            anchor, key = (np.concatenate(x) for x in zip(*parts))
             order = np.lexsort((key, anchor))
             anchor, key = anchor[order], key[order]
             new = np.append(True, (anchor[1:] != anchor[:-1]) | (key[1:] != key[:-1]))[:len(key)]
             anchor, key = anchor[new], key[new]
             first = np.append(True, anchor[1:] != anchor[:-1])[:len(key)]
             known = ~first | ~np.append(first[1:], True)[:len(key)]
+            order = np.argsort(key, kind="stable")  # neighbours with one key shuffle as fewer bytes
+            anchor, key, first, known = anchor[order], key[order], first[order], known[order]
             yield pa.record_batch([pa.array(np.where(first, anchor, key)), pa.array(key),
                                    pa.array(anchor, mask=first), pa.array(known)], ["route", "key", "anchor", "known"])
 
@@ -106,6 +150,12 @@ def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
             .where("shared").groupBy("key").agg(F.collect_list(F.coalesce("anchor", "route")).alias("anchors")))
 
 
+def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Texts of the given sizes, one after the other in ``data``."""
+    ends = np.append(0, np.cumsum(sizes)).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
 def _span_rows(key, digest, start, stop) -> pa.RecordBatch:
     empty = pa.nulls(len(key), pa.binary())
     return pa.record_batch([pa.array(key), pa.array(key), pa.array(digest), pa.array(start), pa.array(stop), empty],
@@ -122,14 +172,10 @@ def repeats_in_shards(docs: DataFrame, length: int) -> DataFrame:
             starts, sizes, anchor = starts[shared], sizes[shared], anchor[shared]
             doc = np.searchsorted(ends, starts, "right") - 1
             key, digest = (shard.column(c).to_numpy() for c in ("key", "digest"))
-            keys = np.full(len(data), -1)
-            keys[spread(starts, sizes)] = np.repeat(key[doc], sizes)
-            covered = np.zeros(len(data) + 1, np.int64)
-            np.add.at(covered, starts, 1)
-            np.add.at(covered, starts + sizes + length - 1, -1)
-            used = np.flatnonzero(np.cumsum(covered[:-1]) > 0)
+            places = spread(starts, sizes + length - 1)
+            pieces = _binary(data[places], sizes + length - 1)
             repeated = np.zeros(len(data), bool)
-            repeated[used] = earlier_elsewhere(data[used], keys[used], length)
+            repeated[places[repeated_windows(pieces, anchor, key[doc], length)]] = True
 
             begin, end = runs(repeated)
             owner = np.searchsorted(ends, begin, "right") - 1
@@ -142,11 +188,9 @@ def repeats_in_shards(docs: DataFrame, length: int) -> DataFrame:
             begin = np.flatnonzero((label[:-1] >= 0) & (label[:-1] != np.append(-1, label[:-2])))
             end = np.flatnonzero((label[:-1] >= 0) & (label[:-1] != label[1:])) + 1
             run, widths = label[begin], end - begin + length - 1
-            pieces = pa.Array.from_buffers(pa.large_binary(), len(begin), [
-                None, pa.py_buffer(np.append(0, np.cumsum(widths))), pa.py_buffer(data[spread(begin, widths)])])
-            begin = begin - ends[doc[run]]
+            pieces = _binary(data[spread(begin, widths)], widths)
             yield pa.record_batch([pa.array(anchor[run]), pa.array(key[doc[run]]), pa.array(digest[doc[run]]),
-                                   pa.array(begin), pa.array(begin + widths), pieces.cast(pa.binary())],
+                                   pa.array(begin - ends[doc[run]]), pa.nulls(len(run), pa.int64()), pieces.cast(pa.binary())],
                                   ["anchor", "key", "digest", "start", "stop", "piece"])
 
     return docs.select("key", "digest", "text", "anchors").mapInArrow(found, PIECES)
@@ -170,9 +214,9 @@ def repeats_across_shards(pieces: DataFrame, length: int) -> DataFrame:
                 anchor, key, digest, start = (shard.column(c).to_numpy() for c in ("anchor", "key", "digest", "start"))
                 sizes = np.diff(ends) - length + 1
                 place, owner = spread(ends[:-1], sizes), np.repeat(np.arange(len(shard)), sizes)
-                keys = np.full(len(data), -1)
+                keys = np.zeros(len(data), np.int64)
                 keys[place] = key[owner]
-                repeated = earlier_elsewhere(data, keys, length)
+                repeated = repeated_windows(shard.column("text").cast(pa.large_binary()), anchor, key, length)
 
                 texts = lambda at: np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(
                     data, length)[at]).view(f"S{length}").ravel()
@@ -198,7 +242,7 @@ def repeats_across_shards(pieces: DataFrame, length: int) -> DataFrame:
                                       ["key", "digest", "start", "stop"])
 
     return pieces.repartition("anchor").sortWithinPartitions("anchor", "key").mapInArrow(
-        found, "key long, digest long, start long, stop long")
+        found, "key long, digest int, start long, stop long")
 
 
 def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
@@ -226,9 +270,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
     greatest. An empty table gives an empty result; other columns are ignored.
     """
     texts = docs.select(F.coalesce(column(key).cast("long"), F.lit(LAST_KEY)).alias("key"),
-                        F.coalesce(column(text), F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
-    pieces = repeats_in_shards(texts.join(shared_anchors(texts, length), "key"), length)
-    spans = repeats_across_shards(pieces, length).groupBy("key").agg(
+                        F.coalesce(column(text), F.lit("")).alias("text")).withColumn("digest", F.hash("text"))
+    copied = copies(texts.where(F.octet_length("text") >= length))
+    marked = copied.groupBy("key").agg(F.collect_set("digest").alias("copies"))
+    fresh = texts.join(marked, "key", "left").where(
+        ~F.coalesce(F.array_contains("copies", F.col("digest")), F.lit(False))).select(*texts.columns)
+    pieces = repeats_in_shards(fresh.join(shared_anchors(fresh, length), "key"), length)
+    spans = repeats_across_shards(pieces, length).unionByName(copied).groupBy("key").agg(
         F.collect_list(F.struct("digest", "start", "stop")).alias("spans"))
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,6 +54,12 @@ def test_made_up_repeats(spark):
     for parts in (1, 6):
         assert check(docs.repartition(parts))
     check(docs, 24)
+    # Batches of three rows: one anchor fills many shards.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        check(docs.repartition(2))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_suffix_array_sorts_to_its_depth():
