@@ -4,19 +4,24 @@
 per expected key. Registering a file again adds the next version; only the
 newest version counts, so earlier acknowledgements stop counting and all its
 keys are pending again.
+
+Each key has a place: a bit in one of the file's bitmaps of ``BITMAP_BITS`` bits. The keys
+received of a file are then a few kilobytes that merge by OR, in any order and any
+number of times.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellwright.session import join_path
 
 REGISTRATION_SCHEMA = ("filename string, manifest_version bigint, expected bigint, "
                        "open boolean, registered_at timestamp_ntz")
-KEY_SCHEMA = "filename string, manifest_version bigint, rowkey string, bucket int"
+KEY_SCHEMA = "filename string, manifest_version bigint, rowkey string, bitmap int, bit int, bucket int"
 FILE_BUCKETS = 64
+BITMAP_BITS = 32768
 
 
 def file_bucket():
@@ -87,9 +92,13 @@ def _write_registrations(spark: SparkSession, registry: str, listing: DataFrame,
                     at.alias("registered_at")))
     # Pin the versions: the registry is about to change under the plan that read it.
     regs = regs.checkpoint(eager=True)
-    versioned = keys.join(regs.select("filename", "manifest_version"), "filename")
-    (versioned.select("filename", "manifest_version", "rowkey", file_bucket().alias("bucket"))
-     .hint("rebalance", "bucket").write.mode("append").partitionBy("bucket")
+    # Half of the bits stay free on average, so no bitmap can run full by chance.
+    bitmaps = F.ceil(F.col("expected") * 2 / BITMAP_BITS)
+    placed = keys.join(regs.select("filename", "manifest_version", "expected"), "filename").withColumn(
+        "bitmap", F.pmod(F.xxhash64("rowkey"), bitmaps).cast("int"))
+    bit = F.row_number().over(Window.partitionBy("filename", "bitmap").orderBy("rowkey")) - 1
+    (placed.select("filename", "manifest_version", "rowkey", "bitmap", bit.alias("bit"), file_bucket().alias("bucket"))
+     .hint("rebalance", "bucket").sortWithinPartitions("bucket", "filename").write.mode("append").partitionBy("bucket")
      .parquet(join_path(registry, "manifest_keys")))
     regs.write.mode("append").parquet(join_path(registry, "registrations"))
     return regs

@@ -2,11 +2,12 @@
 
 Each accepted message becomes four cells (INFO:Uid, INFO:behavior, INFO:Aid,
 INFO:Time) under a dense decimal row key: the N accepted messages get 0 to N-1.
-A batch's first number is the count of all earlier batches, stored per batch id
-in a sequence log, so a replayed batch gets the same numbers and a restart goes
-on where the last committed batch stopped. Copies of an already ingested
-message (same topic, partition and offset) are dropped: each batch logs the offset
-range it held of every partition, and only overlapping batches are searched.
+A batch's first number
+follows from the entry of the batch before it in a sequence log, so a replayed batch gets
+the same numbers and a restart goes on where the last committed batch stopped. Copies of
+an already ingested message (same topic, partition and offset) are dropped: only batches
+with overlapping offsets are searched, which a broker does not deliver. No batch reads
+more than a few parts of what earlier ones wrote.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from cellwright.operators.behavior import (BEHAVIOR_FIELDS, COORDINATES, behavio
                                            parse_behavior)
 from cellwright.operators.sequence import dense_sequence
 from cellwright.session import ensure_settings, join_path
-from cellwright.streaming.tables import read_or_empty, write_batch
+from cellwright.streaming.batches import BatchTable, OffsetLog
 
 BEHAVIOR_TABLE = "user_behavior"
 CELLS_SCHEMA = ("topic string, partition int, offset bigint, tablename string, rowkey string, "
@@ -29,8 +30,6 @@ CELLS_SCHEMA = ("topic string, partition int, offset bigint, tablename string, r
 REJECTS_SCHEMA = ("topic string, partition int, offset bigint, publish_ts timestamp_ntz, "
                   "value binary, reject_reason string, batch_id bigint")
 SEQUENCE_SCHEMA = "first_seq bigint, accepted bigint, batch_id bigint"
-RANGES_SCHEMA = "topic string, partition int, low bigint, high bigint, batch_id bigint"
-CELL_COLUMNS = [field.split()[0] for field in CELLS_SCHEMA.split(", ")]
 
 
 @dataclass
@@ -40,34 +39,19 @@ class BehaviorIngest:
     output_root: str
     table: str = BEHAVIOR_TABLE
 
-    @property
-    def cells_path(self) -> str:
-        return join_path(self.output_root, "cells")
-
-    @property
-    def rejects_path(self) -> str:
-        return join_path(self.output_root, "rejects")
-
-    @property
-    def sequence_path(self) -> str:
-        return join_path(self.output_root, "sequence_log")
-
-    @property
-    def ranges_path(self) -> str:
-        return join_path(self.output_root, "offset_ranges")
+    def stored(self, name: str) -> BatchTable:
+        """One of the job's tables: cells, rejects or sequence_log."""
+        schema, options = {
+            "cells": (CELLS_SCHEMA, {"sort_by": ("rowkey",)}), "rejects": (REJECTS_SCHEMA, {}),
+            "sequence_log": (SEQUENCE_SCHEMA, {})}[name]
+        return BatchTable(join_path(self.output_root, name), schema, **options)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ensure_settings(spark)
-        ranges = (batch.groupBy("topic", "partition")
-                  .agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
-                  .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        write_batch(ranges, self.ranges_path, ["batch_id"])
         parsed = parse_behavior(self._not_yet_ingested(batch, batch_id))
-
-        earlier = read_or_empty(spark, self.sequence_path, SEQUENCE_SCHEMA) \
-            .where(F.col("batch_id") < batch_id)
-        first_seq = earlier.agg(F.coalesce(F.sum("accepted"), F.lit(0))).first()[0]
+        before = self.stored("sequence_log").batch(spark, batch_id - 1).first() if batch_id else None
+        first_seq = before.first_seq + before.accepted if before else 0
 
         accepted = (parsed.where(F.col("reject_reason").isNull())
                     .select(*COORDINATES, *BEHAVIOR_FIELDS))
@@ -78,36 +62,25 @@ class BehaviorIngest:
                      .withColumns({"tablename": F.lit(self.table),
                                    "version": F.col("rowkey").cast("bigint"),
                                    "batch_id": F.lit(batch_id).cast("bigint")}))
-            write_batch(cells.select(*CELL_COLUMNS), self.cells_path, ["batch_id"])
+            self.stored("cells").write(cells, batch_id)
             rejects = (parsed.where(F.col("reject_reason").isNotNull())
-                       .dropDuplicates(COORDINATES)
-                       .select(*COORDINATES, "publish_ts", "value", "reject_reason",
-                               F.lit(batch_id).cast("bigint").alias("batch_id")))
-            write_batch(rejects, self.rejects_path, ["batch_id"])
-            count = numbered.count()
-            log = spark.createDataFrame([(first_seq, count, batch_id)], SEQUENCE_SCHEMA)
-            write_batch(log, self.sequence_path, ["batch_id"])
+                       .dropDuplicates(COORDINATES).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            self.stored("rejects").write(rejects, batch_id)
+            log = spark.createDataFrame([(first_seq, numbered.count(), batch_id)], SEQUENCE_SCHEMA)
+            self.stored("sequence_log").write(log, batch_id)
         finally:
             numbered.unpersist()
 
     def _not_yet_ingested(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Remove messages that an earlier batch stored or rejected.
-
-        Only batches whose offsets overlap in some partition can hold them. A broker
-        does not repeat offsets, so usually no stored row is read at all.
-        """
+        """Remove messages that an earlier batch stored or rejected."""
         spark = batch.sparkSession
-        log = read_or_empty(spark, self.ranges_path, RANGES_SCHEMA)
-        now = log.where(F.col("batch_id") == batch_id).select(
-            "topic", "partition", F.col("low").alias("first"), F.col("high").alias("last"))
-        overlapping = [row.batch_id for row in log.where(F.col("batch_id") < batch_id)
-                       .join(now, ["topic", "partition"]).where("low <= last and high >= first")
-                       .select("batch_id").distinct().collect()]
+        overlapping = OffsetLog(join_path(self.output_root, "offsets")).note(batch, batch_id)
         if not overlapping:
             return batch
-        seen = self.cells(spark).select(*COORDINATES, "batch_id").unionByName(
-            self.rejects(spark).select(*COORDINATES, "batch_id"))
-        return batch.join(seen.where(F.col("batch_id").isin(overlapping)), COORDINATES, "left_anti")
+        cells, rejects = (self.stored(name).first(spark, batch_id).select(*COORDINATES, "batch_id")
+                          for name in ("cells", "rejects"))
+        seen = cells.unionByName(rejects).where(F.col("batch_id").isin(overlapping))
+        return batch.join(seen, COORDINATES, "left_anti")
 
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None,
               query_name: str | None = None) -> StreamingQuery:
@@ -120,10 +93,10 @@ class BehaviorIngest:
         return writer.start()
 
     def cells(self, spark) -> DataFrame:
-        return read_or_empty(spark, self.cells_path, CELLS_SCHEMA)
+        return self.stored("cells").read(spark)
 
     def rejects(self, spark) -> DataFrame:
-        return read_or_empty(spark, self.rejects_path, REJECTS_SCHEMA)
+        return self.stored("rejects").read(spark)
 
     def sequence_log(self, spark) -> DataFrame:
-        return read_or_empty(spark, self.sequence_path, SEQUENCE_SCHEMA)
+        return self.stored("sequence_log").read(spark)

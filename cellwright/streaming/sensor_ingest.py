@@ -6,14 +6,12 @@ Per micro-batch, in this order:
 2. write the cells, partitioned by destination table (the routing);
 3. write rejected messages with their reason (they acknowledge nothing);
 4. write acknowledgements (filename, rowkey), only after the cells are written;
-5. store the expected keys that arrived for the first time, and the completion
-   status of all files;
+5. store which expected keys arrived, one bit each, and the status of their files;
 6. record per-file counts of distinct acknowledged keys for progress displays.
 
-Delivered keys are partitioned by a hash of the file name, and each batch's status
-is a full snapshot. A batch reads the snapshot before it and the keys in the
-partitions of its own files, not the whole history. A file registered again (a newer
-manifest version) starts from its full manifest.
+A batch reads what it holds, the manifests of its files and their bitmaps so far, which
+``BatchTable`` keeps in a few parts. So it takes as long after a million batches as at the
+start. A file registered again (a newer manifest version) starts from its full manifest.
 """
 
 from __future__ import annotations
@@ -29,7 +27,7 @@ from cellwright.operators.envelopes import (COORDINATES, accepted, envelope_cell
                                             latest_envelope_cells, parse_envelopes)
 from cellwright.operators.registry import current_manifest, current_registrations, file_bucket
 from cellwright.session import ensure_settings, join_path
-from cellwright.streaming.tables import read_or_empty, write_batch
+from cellwright.streaming.batches import BatchTable, OffsetLog
 
 CELLS_SCHEMA = ("topic string, partition int, offset bigint, publish_ts timestamp_ntz, "
                 "filename string, rowkey string, family string, qualifier string, value string, "
@@ -38,15 +36,30 @@ REJECTS_SCHEMA = ("topic string, partition int, offset bigint, publish_ts timest
                   "value binary, reject_reason string, batch_id bigint")
 ACKS_SCHEMA = ("filename string, rowkey string, deliveries bigint, first_ts timestamp_ntz, "
                "batch_id bigint")
-DELIVERED_SCHEMA = ("filename string, manifest_version bigint, rowkey string, bucket int, "
-                    "batch_id bigint")
+RECEIVED_SCHEMA = "filename string, manifest_version bigint, bitmap int, bits binary"
 STATUS_SCHEMA = ("filename string, manifest_version bigint, expected bigint, pending bigint, "
                  "complete boolean, batch_id bigint")
 PROGRESS_SCHEMA = "filename string, acked bigint, batch_id bigint"
 
 
-def _columns(schema: str) -> list[str]:
-    return [field.split()[0] for field in schema.split(", ")]
+VERSION = ["filename", "manifest_version"]
+
+
+def merge_received(rows: DataFrame) -> DataFrame:
+    """One bitmap for each (file, version, bitmap), with the bits of all."""
+    return rows.groupBy(*VERSION, "bitmap").agg(F.bitmap_or_agg("bits").alias("bits"))
+
+
+def merge_cells(rows: DataFrame) -> DataFrame:
+    """Each file's newest put of every cell; no other can decide the cell's value."""
+    cell = ["filename", "tablename", "rowkey", "family", "qualifier"]
+    newest = F.max_by(F.struct("publish_ts", *COORDINATES, "value", "batch_id"), F.struct("publish_ts", *COORDINATES))
+    return rows.groupBy(*cell).agg(newest.alias("put")).select(*cell, "put.*")
+
+
+def merge_status(rows: DataFrame) -> DataFrame:
+    """The newest status of every file."""
+    return rows.groupBy("filename").agg(F.max_by(F.struct(*rows.columns), "batch_id").alias("s")).select("s.*")
 
 
 @dataclass
@@ -57,62 +70,59 @@ class SensorIngest:
     registry: str
     show_progress: bool = False
 
-    def path(self, name: str) -> str:
-        return join_path(self.output_root, name)
+    def table(self, name: str) -> BatchTable:
+        """One of the job's tables: cells, rejects, acks, received, status or progress."""
+        schema, options = {
+            "cells": (CELLS_SCHEMA, {"partition_by": ("tablename",), "sort_by": ("rowkey",), "merge": merge_cells}),
+            "rejects": (REJECTS_SCHEMA, {}), "acks": (ACKS_SCHEMA, {}), "progress": (PROGRESS_SCHEMA, {}),
+            "received": (RECEIVED_SCHEMA, {"merge": merge_received, "sort_by": ("filename",)}),
+            "status": (STATUS_SCHEMA, {"merge": merge_status})}[name]
+        return BatchTable(join_path(self.output_root, name), schema, **options)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ensure_settings(spark)
         bid = F.lit(batch_id).cast("bigint")
+        repeated = OffsetLog(join_path(self.output_root, "offsets")).note(batch, batch_id)
         envelopes = parse_envelopes(batch.dropDuplicates(COORDINATES)).persist()
         try:
-            cells = envelope_cells(envelopes).withColumn("batch_id", bid)
-            write_batch(cells.select(*_columns(CELLS_SCHEMA)), self.path("cells"),
-                        ["tablename", "batch_id"])
-            rejects = (envelopes.where(F.col("reject_reason").isNotNull())
-                       .select(*COORDINATES, "publish_ts", "value", "reject_reason")
-                       .withColumn("batch_id", bid))
-            write_batch(rejects, self.path("rejects"), ["batch_id"])
+            self.table("cells").write(envelope_cells(envelopes).withColumn("batch_id", bid), batch_id)
+            rejects = envelopes.where(F.col("reject_reason").isNotNull())
+            if repeated:  # a message delivered again is rejected only once
+                known = self.table("rejects").first(spark, batch_id).where(F.col("batch_id").isin(repeated))
+                rejects = rejects.join(known, COORDINATES, "left_anti")
+            self.table("rejects").write(rejects.withColumn("batch_id", bid), batch_id)
             acks = (accepted(envelopes).groupBy("filename", "rowkey")
                     .agg(F.count(F.lit(1)).alias("deliveries"),
                          F.min("publish_ts").alias("first_ts"))
                     .withColumn("batch_id", bid))
-            write_batch(acks, self.path("acks"), ["batch_id"])
-            batch_acks = read_or_empty(spark, self.path("acks"), ACKS_SCHEMA) \
-                .where(F.col("batch_id") == batch_id)
-            self._update_status(spark, batch_acks, batch_id)
-            progress = batch_acks.groupBy("filename").agg(F.count(F.lit(1)).alias("acked")) \
-                .withColumn("batch_id", bid)
-            write_batch(progress, self.path("progress"), ["batch_id"])
+            self.table("acks").write(acks, batch_id)
+            progress = (self.table("acks").batch(spark, batch_id).groupBy("filename")
+                        .agg(F.count(F.lit(1)).alias("acked")).withColumn("batch_id", bid))
+            self.table("progress").write(progress, batch_id)
+            self._update_status(spark, batch_id)
             if self.show_progress:
-                progress.orderBy("filename").show(10, truncate=False)
+                self.table("progress").batch(spark, batch_id).orderBy("filename").show(10, truncate=False)
         finally:
             envelopes.unpersist()
 
-    def _update_status(self, spark, batch_acks: DataFrame, batch_id: int) -> None:
-        acked = batch_acks.select("filename", "rowkey", file_bucket().alias("bucket"))
-        buckets = [row.bucket for row in acked.select("bucket").distinct().collect()]
-        earlier = read_or_empty(spark, self.path("delivered"), DELIVERED_SCHEMA).where(
-            F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id))
-        delivered = (current_manifest(spark, self.registry).where(F.col("bucket").isin(buckets))
-                     .join(acked.drop("bucket"), ["filename", "rowkey"], "left_semi")
-                     .join(earlier, ["filename", "manifest_version", "rowkey"], "left_anti")
-                     .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                     .select(*_columns(DELIVERED_SCHEMA)).persist())
-        try:
-            write_batch(delivered.hint("rebalance", "bucket"), self.path("delivered"), ["bucket", "batch_id"])
-            file = ["filename", "manifest_version"]
-            before = read_or_empty(spark, self.path("status"), STATUS_SCHEMA).where(
-                F.col("batch_id") == batch_id - 1).select(*file, F.col("pending").alias("_before"))
-            counts = delivered.groupBy(*file).agg(F.count(F.lit(1)).alias("_new"))
-            pending = F.coalesce("_before", "expected") - F.coalesce("_new", F.lit(0))
-            status = (current_registrations(spark, self.registry).select(*file, "expected")
-                      .join(before, file, "left").join(counts, file, "left")
-                      .select(*file, "expected", pending.alias("pending"), (pending == 0).alias("complete"),
-                              F.lit(batch_id).cast("bigint").alias("batch_id")))
-            write_batch(status, self.path("status"), ["batch_id"])
-        finally:
-            delivered.unpersist()
+    def _update_status(self, spark, batch_id: int) -> None:
+        """Set the bits of the keys that arrived, and write the status of their files."""
+        names = self.table("progress").batch(spark, batch_id).select("filename")
+        buckets = [row[0] for row in names.select(file_bucket()).distinct().collect()]
+        acked = self.table("acks").batch(spark, batch_id).select("filename", "rowkey")
+        arrived = (current_manifest(spark, self.registry).where(F.col("bucket").isin(buckets))
+                   .join(acked, ["filename", "rowkey"])
+                   .groupBy(*VERSION, "bitmap").agg(F.bitmap_construct_agg("bit").alias("bits")))
+        self.table("received").write(arrived, batch_id)
+        so_far = self.table("received").first(spark, batch_id + 1).join(F.broadcast(names), "filename", "left_semi")
+        counts = merge_received(so_far).groupBy(*VERSION).agg(F.sum(F.bitmap_count("bits")).alias("arrived"))
+        pending = F.col("expected") - F.coalesce("arrived", F.lit(0))
+        status = (current_registrations(spark, self.registry).join(F.broadcast(names), "filename", "left_semi")
+                  .join(counts, VERSION, "left")
+                  .select(*VERSION, "expected", pending.alias("pending"), (pending == 0).alias("complete"),
+                          F.lit(batch_id).cast("bigint").alias("batch_id")))
+        self.table("status").write(status, batch_id)
 
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None,
               query_name: str | None = None) -> StreamingQuery:
@@ -128,9 +138,7 @@ class SensorIngest:
 
     def final_cells(self, spark, table: str | None = None) -> DataFrame:
         """Current cells of every destination table with their decimal readings."""
-        # Spark reads a partition named by its own null marker, a valid table name, as null.
-        cells = read_or_empty(spark, self.path("cells"), CELLS_SCHEMA).fillna(
-            "__HIVE_DEFAULT_PARTITION__", ["tablename"])
+        cells = self.table("cells").read(spark)
         if table is not None:
             cells = cells.where(F.col("tablename") == table)
         latest = latest_envelope_cells(cells)
@@ -138,14 +146,12 @@ class SensorIngest:
                              reading_decimal(F.col("value")).alias("reading"))
 
     def completion_status(self, spark) -> DataFrame:
-        """Per registered file: expected, pending, complete, from the newest snapshot.
+        """Per registered file: expected, pending, complete, as of its newest batch.
 
-        Files registered since then are pending in full.
+        Files without one, or registered since then, are pending in full.
         """
         regs = current_registrations(spark, self.registry)
-        status = read_or_empty(spark, self.path("status"), STATUS_SCHEMA)
-        newest = status.agg(F.max("batch_id")).first()[0]
-        latest = status.where(F.col("batch_id") == F.lit(newest)).select(
+        latest = merge_status(self.table("status").read(spark)).select(
             "filename", F.struct("manifest_version", "pending").alias("_s"))
         joined = regs.join(latest, "filename", "left")
         same = F.col("_s.manifest_version") == F.col("manifest_version")
@@ -155,15 +161,23 @@ class SensorIngest:
 
     def cells_per_file(self, spark) -> DataFrame:
         """How many distinct cells the envelopes of each file have written."""
-        cells = read_or_empty(spark, self.path("cells"), CELLS_SCHEMA)
+        cells = self.table("cells").read(spark)
         return (cells.select("filename", "tablename", "rowkey", "family", "qualifier").distinct()
                 .groupBy("filename").agg(F.count("*").alias("cells")))
 
+    def pending_rowkeys(self, spark) -> DataFrame:
+        """The expected keys whose bit is not set yet, of every file's newest manifest."""
+        received = merge_received(self.table("received").read(spark))
+        byte = F.conv(F.hex(F.expr("substring(bits, bit div 8 + 1, 1)")), 16, 10).cast("int")
+        is_set = F.expr("shiftright(byte, bit % 8)").bitwiseAND(1) == 1
+        return (current_manifest(spark, self.registry).join(received, [*VERSION, "bitmap"], "left")
+                .withColumn("byte", byte).where(F.col("bits").isNull() | ~is_set).select("filename", "rowkey"))
+
     def progress(self, spark) -> DataFrame:
-        return read_or_empty(spark, self.path("progress"), PROGRESS_SCHEMA)
+        return self.table("progress").read(spark)
 
     def rejects(self, spark) -> DataFrame:
-        return read_or_empty(spark, self.path("rejects"), REJECTS_SCHEMA)
+        return self.table("rejects").read(spark)
 
     def acks(self, spark) -> DataFrame:
-        return read_or_empty(spark, self.path("acks"), ACKS_SCHEMA)
+        return self.table("acks").read(spark)

@@ -16,12 +16,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> D
         raise
 
 
-def write_batch(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Overwrite only the partitions present in ``df`` (a replay rewrites the same ones)."""
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols)
-     .parquet(path))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store Spark reads the path from."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
 def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
