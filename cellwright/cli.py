@@ -15,6 +15,8 @@ from cellwright.plans import jobs, queries
 from cellwright.session import build_session
 from cellwright.sources.lines import read_line_files
 from cellwright.sources.messages import message_files_stream, topic_stream
+from cellwright.sources.tables import CELL_SCHEMA
+from cellwright.streaming.cell_store import CellStore
 
 
 def _messages(spark, args, topics):
@@ -118,10 +120,28 @@ def main(argv=None):
     p.add_argument("--checkpoint", required=True)
     _publish_options(p)
 
-    p = sub.add_parser("merge-cells", help="merge sensor messages into a copy of a cell table")
+    p = sub.add_parser("merge-cells", help="merge sensor messages into a cell store, in place")
+    p.add_argument("--store-cells", required=True, help="cell table (Parquet) that a new store starts with")
+    p.add_argument("--messages", required=True, help="message table (Parquet)")
+    p.add_argument("--target", required=True, help="folder of the cell store")
+
+    p = sub.add_parser("merge-stream", help="keep merging the sensor stream into a cell store")
+    _stream_options(p, 60)
+    p.add_argument("--topics", default="vib_main,vib_extra")
+    p.add_argument("--store-cells", help="cell table (Parquet) that a new store starts with")
+
+    p = sub.add_parser("train-items", help="train on stored behaviour and keep the item factors")
     p.add_argument("--store-cells", required=True, help="cell table (Parquet)")
+    p.add_argument("--store-table", default="user_behavior")
+    p.add_argument("--factors", required=True, help="folder of the stored factors")
+
+    p = sub.add_parser("recommend-live", help="recommend to all users of a message table, without training")
     p.add_argument("--messages", required=True, help="message table (Parquet)")
-    p.add_argument("--target", required=True, help="new cell table (Parquet)")
+    p.add_argument("--factors", required=True, help="folder of the stored factors")
+    p.add_argument("--jdbc-url", required=True)
+    p.add_argument("--sql-table", required=True)
+    p.add_argument("--property", action="append", help="JDBC property key=value (user, driver)")
+    p.add_argument("--k", type=int, default=3)
 
     p = sub.add_parser("behavior-to-sql", help="ingest behaviour messages, then replace the SQL table")
     _stream_options(p, 60)
@@ -182,6 +202,18 @@ def main(argv=None):
     elif args.job == "merge-cells":
         jobs.merge_cells(spark, spark.read.parquet(args.store_cells), spark.read.parquet(args.messages),
                          args.target)
+    elif args.job == "merge-stream":
+        store = CellStore(args.output)
+        store.create(spark.read.parquet(args.store_cells) if args.store_cells
+                     else spark.createDataFrame([], CELL_SCHEMA))
+        store.merge_stream(_messages(spark, args, args.topics.split(",")), args.checkpoint,
+                           _trigger(args)).awaitTermination()
+    elif args.job == "train-items":
+        trained = jobs.train_items(spark, spark.read.parquet(args.store_cells), args.factors, store_table=args.store_table)
+        print("item factors stored" if trained else "no ratings to train on")
+    elif args.job == "recommend-live":
+        jobs.recommend_live_to_sql(spark, spark.read.parquet(args.messages), args.factors, args.jdbc_url,
+                                   args.sql_table, _properties(args.property), args.k)
     elif args.job == "behavior-to-sql":
         jobs.behavior_to_sql(spark, _messages(spark, args, [args.topic]), args.output, args.checkpoint,
                              args.jdbc_url, args.sql_table, _properties(args.property))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellwright.functions.decimals import reading_decimal
 from cellwright.functions.ids import ITEM_PREFIX, USER_PREFIX, encode_id, whole_number
-from cellwright.functions.rowkeys import rowkey_time, salt_matches
+from cellwright.functions.rowkeys import rowkey_time, salt_matches, salted_range
 from cellwright.operators.behavior import ratings_from_fields
 from cellwright.operators.envelopes import envelope_cells, envelope_records
 from cellwright.operators.sequence import dense_sequence
@@ -172,12 +172,28 @@ def upsert_cells(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             .select(*CELL_KEY, "_c.value", "_c.version"))
 
 
+def publish_version(puts: DataFrame) -> DataFrame:
+    """Version cell puts by their publish time in epoch milliseconds."""
+    return puts.withColumn("version", F.expr(
+        "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', publish_ts) div 1000"))
+
+
 def merge_envelopes(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """Stored cells merged with the cells of accepted sensor envelopes, versioned by publish time."""
-    incoming = envelope_cells(envelope_records(messages)).withColumn(
-        "version", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', "
-                          "publish_ts) div 1000"))
-    return upsert_cells(stored, incoming)
+    return upsert_cells(stored, publish_version(envelope_cells(envelope_records(messages))))
+
+
+def sensor_range(cells: DataFrame, start: str, stop: str) -> DataFrame:
+    """Current sensor cells read from ``start`` on and before ``stop`` (both yyyy-MM-dd HH:mm:ss).
+
+    Key ranges reach the files, so that data sorted by row key stays unread outside of them.
+    """
+    time = rowkey_time(F.col("rowkey"))
+    within = lambda end: F.lit(end).cast("timestamp_ntz")
+    near = cells.where(salted_range(F.col("rowkey"), start, stop))
+    return (sensor_cells(near).withColumn("reading_time", time)
+            .where((F.col("reading_time") >= within(start)) & (F.col("reading_time") < within(stop)))
+            .select("tablename", "rowkey", "family", "qualifier", "reading_time", "value"))
 
 
 def hourly_readings(readings: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from cellwright.operators.cells import BEHAVIOR_TABLE, stored_ratings
 
 # The largest top-user list or candidate list that is shipped to every task.
 BROADCAST_ROW_LIMIT = 200_000
+ITEM_FACTORS = "id int, features array<float>"
 
 
 @dataclass(frozen=True)
@@ -87,6 +88,48 @@ def top_k_rank1(user_factors: DataFrame, item_factors: DataFrame, k: int) -> Dat
                     .cast("float").alias("score")))
 
 
+def fold_in(ratings: DataFrame, item_factors: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
+    """Factors (id, features, ratings) of users by their (user, item, rating) rows, without training.
+
+    With the item factors fixed, a user's factor x solves (Y'Y + sum of a|r| yy' + l n I) x =
+    sum of (1 + a r) y over the positive ratings, n being their number: the step that
+    training repeats. Rows of unknown items are left out, repeats count each time.
+    ``ratings`` is the number of rows used. Sums combine before the shuffle, so an active
+    user fills no task; each user's small system is eliminated in place.
+    """
+    rank = settings.rank
+    y = [F.get("features", i).cast("double") for i in range(rank)]
+    cells = [(i, j) for i in range(rank) for j in range(i, rank)]
+    gram = item_factors.agg(*[F.coalesce(F.sum(y[i] * y[j]), F.lit(0.0)) for i, j in cells]).first()
+    weight = settings.alpha * F.abs("rating").cast("double")
+    liked = F.when(F.col("rating") > 0, 1.0).otherwise(0.0)
+    sums = ratings.join(item_factors, F.col("item") == F.col("id")).groupBy("user").agg(
+        F.count("*").alias("ratings"), F.sum(liked).alias("liked"),
+        *[F.sum(weight * y[i] * y[j]).alias(f"a{i}_{j}") for i, j in cells],
+        *[F.sum(liked * (1 + weight) * y[i]).alias(f"b{i}") for i in range(rank)])
+    whole = {cell: F.lit(g) + F.col("a%d_%d" % cell) for cell, g in zip(cells, gram)}
+    entry = lambda i, j: whole[min(i, j), max(i, j)] + (settings.reg_param * F.col("liked") if i == j else 0)
+    system = sums.select("user", "ratings", F.array(*[
+        F.array(*[entry(i, j) for j in range(rank)], F.col(f"b{i}")) for i in range(rank)]).alias("rows"))
+    for i in range(rank):  # the matrix is positive definite, so no pivot is zero unless all factors are
+        pivot = F.transform(F.get("rows", i), lambda v: F.try_divide(v, F.get(F.get("rows", i), i)))
+        system = system.withColumn("pivot", pivot).withColumn("rows", F.transform("rows", lambda row, at: F.when(
+            at == i, F.col("pivot")).otherwise(F.zip_with(row, "pivot", lambda v, p: v - F.get(row, i) * p))))
+    solved = F.transform("rows", lambda row: F.coalesce(F.element_at(row, -1), F.lit(0.0)))
+    return system.select(F.col("user").alias("id"), solved.alias("features"), "ratings")
+
+
+def recommend_live(ratings: DataFrame, item_factors: DataFrame, k: int = 3) -> DataFrame:
+    """(Uid, results, ratings) for every user of the rows, new ones included, from stored rank-1 factors."""
+    users = fold_in(ratings, item_factors).withColumn("factor", F.get("features", 0)).persist()
+    try:
+        items = item_factors.select("id", F.get("features", 0).alias("factor"))
+        best = format_recommendations(top_k_rank1(users.select("id", "factor"), items, k))
+        return best.join(users.select(encode_id(F.col("id"), USER_PREFIX).alias("Uid"), "ratings"), "Uid").checkpoint()
+    finally:
+        users.unpersist()
+
+
 def top_k(model: ALSModel, k: int) -> DataFrame:
     """Each trained user's k best items among the trained items: (user, rank, item, score)."""
     if model.rank == 1:

@@ -118,10 +118,9 @@ def file_lateness(files: DataFrame, manifest_rows: DataFrame, ack_rows: DataFram
                 .join(ack_rows.select("filename", "rowkey", "first_ts"), ["filename", "rowkey"], "left")
                 .groupBy("filename").agg(F.max("first_ts").alias("last_arrival"),
                                          F.count_if(F.col("first_ts").isNull()).alias("pending")))
-    micros = lambda name: F.unix_micros(F.col(name).cast("timestamp"))
     return (files.join(per_file, "filename", "left")
             .select("filename", "modified_at", "last_arrival",
-                    (micros("last_arrival") - micros("modified_at")).alias("delay_us"),
+                    F.expr("timestampdiff(MICROSECOND, modified_at, last_arrival)").alias("delay_us"),
                     F.coalesce("pending", F.lit(0).cast("bigint")).alias("pending")))
 
 

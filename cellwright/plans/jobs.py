@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwright.functions.text import strip_unicode
-from cellwright.operators import bulk, cells, files
+from cellwright.operators import behavior, bulk, cells, files
 from cellwright.operators import recommend as rec
 from cellwright.operators import registry as registry_ops
 from cellwright.operators.sequence import dense_sequence
@@ -20,7 +20,9 @@ from cellwright.sources.lines import read_line_folder
 from cellwright.sources.messages import (message_files_stream, publish_to_folder, publish_to_topic,
                                          topic_stream)
 from cellwright.sources.tables import CELL_SCHEMA
+from cellwright.streaming.batches import BatchTable
 from cellwright.streaming.behavior_ingest import BehaviorIngest
+from cellwright.streaming.cell_store import CellStore
 from cellwright.streaming.sensor_ingest import SensorIngest
 from cellwright.streaming.tables import append_new, read_or_empty
 
@@ -114,12 +116,16 @@ def resend_pending(spark: SparkSession, lines: DataFrame, topic: str, repair_pat
 
 def restore_behavior(spark: SparkSession, store_cells: DataFrame, target: str, target_table: str,
                      table: str = cells.BEHAVIOR_TABLE) -> None:
-    """Write every event of a behaviour table, with all its cells, under its own row key."""
+    """Start a cell store with every event of a behaviour table, all its cells under its own row key.
+
+    A store that exists already stays as it is.
+    """
     ensure_settings(spark)
     events = cells.restored_events(store_cells, table).select("rowkey", "version", "new_rowkey")
-    (store_cells.where(F.col("tablename") == table).join(events, ["rowkey", "version"])
-     .select(F.lit(target_table).alias("tablename"), F.col("new_rowkey").alias("rowkey"),
-             "family", "qualifier", "value", "version").write.parquet(target))
+    CellStore(target).create(
+        store_cells.where(F.col("tablename") == table).join(events, ["rowkey", "version"])
+        .select(F.lit(target_table).alias("tablename"), F.col("new_rowkey").alias("rowkey"),
+                "family", "qualifier", "value", "version"))
 
 
 def bulk_load(spark: SparkSession, lines: DataFrame, target: str, table: str,
@@ -166,9 +172,44 @@ def bulk_folder_load(spark: SparkSession, folder: str, target: str, table: str,
 
 
 def merge_cells(spark: SparkSession, store_cells: DataFrame, messages: DataFrame, target: str) -> None:
-    """Write a new cell table: the stored cells merged with those of accepted sensor envelopes."""
+    """Merge the cells of accepted sensor envelopes into a cell store, in place.
+
+    A new store starts with ``store_cells``. Merging the same messages again changes nothing.
+    """
+    ensure_settings(spark)
+    store = CellStore(target)
+    store.create(store_cells)
+    store.merge_messages(messages)
+
+
+def train_items(spark: SparkSession, store_cells: DataFrame, target: str, n_users: int = rec.TOP_USERS,
+                store_table: str = cells.BEHAVIOR_TABLE) -> bool:
+    """Train on a stored behaviour table and keep the item factors, as one more generation of ``target``.
+
+    Returns False when there is nothing to train on.
+    """
     ensure_settings(spark)
-    cells.merge_envelopes(store_cells, messages).write.parquet(target)
+    result = rec.recommend(cells.stored_ratings(store_cells, store_table), n_users)
+    if result is None:
+        return False
+    factors = BatchTable(target, rec.ITEM_FACTORS)
+    factors.write(result[1].itemFactors, factors.written(spark))
+    return True
+
+
+def recommend_live(spark: SparkSession, messages: DataFrame, factors: str, k: int = 3) -> DataFrame:
+    """Recommend items to all users of a message table from the newest stored item factors."""
+    ensure_settings(spark)
+    table = BatchTable(factors, rec.ITEM_FACTORS)
+    items = table.batch(spark, table.written(spark) - 1)
+    return rec.recommend_live(behavior.message_ratings(messages), items, k)
+
+
+def recommend_live_to_sql(spark: SparkSession, messages: DataFrame, factors: str, url: str, table: str,
+                          properties: dict[str, str] | None = None, k: int = 3) -> None:
+    """Replace a SQL table with the recommendations of ``recommend_live``."""
+    jdbc.replace_table(recommend_live(spark, messages, factors, k), url, table, properties,
+                       column_types=f"Uid VARCHAR(64), results VARCHAR({ITEM_WIDTH * k}), ratings BIGINT")
 
 
 def behavior_ingest(messages: DataFrame, output_root: str, checkpoint: str,

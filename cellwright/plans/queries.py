@@ -15,9 +15,11 @@ from cellwright.functions.text import strip_unicode
 from cellwright.operators import behavior, bulk, cells, envelopes, files, scanned, tracking
 from cellwright.operators import recommend as rec
 from cellwright.operators import registry as registry_ops
+from cellwright.plans import jobs
 from cellwright.session import fresh_work_dir, join_path
 from cellwright.sources.tables import MESSAGE_SCHEMA, read_table, stream_table
 from cellwright.streaming.behavior_ingest import BehaviorIngest
+from cellwright.streaming.cell_store import CellStore
 from cellwright.streaming.sensor_ingest import SensorIngest
 
 
@@ -131,6 +133,22 @@ def cell_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return cells.merge_envelopes(_table(spark, folder, "store_cells"), _table(spark, folder, "sensor_messages"))
 
 
+def sensor_range_scan(spark: SparkSession, folder: str, start: str = "2026-10-07 00:00:00",
+                      stop: str = "2026-10-08 00:00:00") -> DataFrame:
+    """Stored readings of a time range across all machines."""
+    return cells.sensor_range(_table(spark, folder, "store_cells"), start, stop)
+
+
+def store_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the sensor stream into the existing cell store and report what changed in each table."""
+    root = fresh_work_dir(spark, "cell-store")
+    store = CellStore(join_path(root, "store"))
+    store.create(_table(spark, folder, "store_cells"))
+    stream = stream_table(spark, folder, "sensor_messages", MESSAGE_SCHEMA)
+    store.merge_stream(stream, join_path(root, "checkpoint"), {"availableNow": True}).awaitTermination()
+    return store.changes(spark)
+
+
 # Scanned rows ----------------------------------------------------------------
 
 def scanned_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,6 +195,15 @@ def recommend_from_scan(spark: SparkSession, folder: str) -> DataFrame:
     return rec.format_recommendations(_trained(scanned_ratings(spark, folder))[0])
 
 
+def recommend_live(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommend items to every user of the behaviour stream from factors trained on the stored table."""
+    factors = fresh_work_dir(spark, "item-factors")
+    messages = _table(spark, folder, "behavior_messages")
+    if not jobs.train_items(spark, _table(spark, folder, "store_cells"), factors):
+        return spark.createDataFrame([], "Uid string, results string, ratings bigint")
+    return jobs.recommend_live(spark, messages, factors)
+
+
 def recommend_evaluate(spark: SparkSession, folder: str, rank: int = 1, k: int = 3) -> DataFrame:
     """Whether each active user's newest item is among those recommended without it."""
     return rec.evaluate(_table(spark, folder, "store_cells"), k=k, settings=rec.AlsSettings(rank=rank))
@@ -374,8 +401,9 @@ def sensor_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vibration_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingested readings by machine table, channel and hour."""
-    return cells.hourly_readings(sensor_ingest(spark, folder))
+    """Readings by machine table, channel and hour, as the ingest stores them."""
+    return cells.hourly_readings(cells.sensor_readings(
+        envelopes.latest_envelope_cells(envelopes.envelope_cells(_envelopes(spark, folder)))))
 
 
 def batch_progress(spark: SparkSession, folder: str) -> DataFrame:

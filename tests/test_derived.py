@@ -6,8 +6,9 @@ import os
 
 from cellwright.operators.cells import hourly_readings, restored_events
 from cellwright.operators.envelopes import acks, parse_envelopes
-from cellwright.operators.tracking import pending_rowkeys
+from cellwright.operators.tracking import file_lateness, pending_rowkeys
 from cellwright.plans import jobs, queries
+from cellwright.streaming.cell_store import CellStore
 from tests.conftest import table_folder
 
 
@@ -24,6 +25,20 @@ def test_file_lateness(spark):
         assert (row.last_arrival, row.delay_us, row.pending) == (last, delay, mine.count(None))
 
 
+def test_lateness_ignores_clock_changes(spark):
+    """New York's clocks go forward between these two times; the times themselves have no zone."""
+    at = lambda text: datetime.datetime.fromisoformat(text)
+    files = spark.createDataFrame([("f", at("2026-03-08 00:30:00"))], "filename string, modified_at timestamp_ntz")
+    keys = spark.createDataFrame([("f", "k", at("2026-03-08 03:30:00"))],
+                                 "filename string, rowkey string, first_ts timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert file_lateness(files, keys, keys).first().delay_us == 3 * 3600 * 10**6
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_resending_leaves_only_lines_that_need_repair(spark, scratch_dir):
     folder = table_folder("sf0.01")
     lines = queries.pending_resend(spark, folder)
@@ -47,9 +62,10 @@ def test_overwritten_events_are_restored(spark, scratch_dir):
     assert got == {("10", 5): ("0", "U4", None, "t", False), ("9", 5): ("1", "U1", "D1", None, True),
                    ("9", 8): ("2", "U2", "D1", None, False)}
     target = os.path.join(scratch_dir, "restored")
-    jobs.restore_behavior(spark, store, target, "restored")
-    restored = spark.read.parquet(target)
-    assert restored.count() == 7 and restored.select("rowkey").distinct().count() == 3
+    for _ in range(2):
+        jobs.restore_behavior(spark, store, target, "restored")
+        restored = CellStore(target).cells(spark)
+        assert restored.count() == 7 and restored.select("rowkey").distinct().count() == 3
 
 
 def test_hourly_summary(spark):

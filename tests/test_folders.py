@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from cellwright.operators.recommend import hit_rates
 from cellwright.plans import jobs, queries
 from cellwright.sources.lines import read_line_folder
+from cellwright.streaming.cell_store import CellStore
 from tests.compare import spark_rows
 from tests.conftest import table_folder
 
@@ -61,8 +62,10 @@ def test_merged_cells_are_written(spark, scratch_dir):
     folder, target = table_folder("sf0.001"), os.path.join(scratch_dir, "merged")
     stored, messages = (spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
                         for name in ("store_cells", "sensor_messages"))
-    jobs.merge_cells(spark, stored, messages, target)
-    assert spark_rows(spark.read.parquet(target)) == spark_rows(queries.cell_upsert(spark, folder))
+    want = spark_rows(queries.cell_upsert(spark, folder))
+    for _ in range(2):  # merging again changes nothing
+        jobs.merge_cells(spark, stored, messages, target)
+        assert spark_rows(CellStore(target).cells(spark)) == want
 
 
 def test_newest_ratings_are_held_out(spark):
