@@ -17,6 +17,7 @@ from cellwright.sources.lines import read_line_files
 from cellwright.sources.messages import message_files_stream, topic_stream
 from cellwright.sources.tables import CELL_SCHEMA
 from cellwright.streaming.cell_store import CellStore
+from cellwright.streaming.drop_folder import FolderWatch
 
 
 def _messages(spark, args, topics):
@@ -120,6 +121,16 @@ def main(argv=None):
     p.add_argument("--checkpoint", required=True)
     _publish_options(p)
 
+    p = sub.add_parser("folder-watch", help="register, publish and archive sensor files as they arrive")
+    p.add_argument("--drop-folder", required=True)
+    p.add_argument("--archive", required=True, help="folder for published files, outside the drop folder")
+    p.add_argument("--registry", required=True)
+    p.add_argument("--state", required=True, help="folder of the job's journal and rejected lines")
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--trigger-seconds", type=int, default=30)
+    p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+    _publish_options(p)
+
     p = sub.add_parser("merge-cells", help="merge sensor messages into a cell store, in place")
     p.add_argument("--store-cells", required=True, help="cell table (Parquet) that a new store starts with")
     p.add_argument("--messages", required=True, help="message table (Parquet)")
@@ -199,6 +210,9 @@ def main(argv=None):
     elif args.job == "sensor-folder-load":
         jobs.sensor_folder_load(spark, args.drop_folder, args.output, args.registry, args.checkpoint, args.topic,
                                 args.brokers, args.folder).orderBy("filename").show(50, truncate=False)
+    elif args.job == "folder-watch":
+        FolderWatch(args.drop_folder, args.archive, args.registry, args.state, args.topic, args.brokers,
+                    args.folder).start(spark, args.checkpoint, _trigger(args)).awaitTermination()
     elif args.job == "merge-cells":
         jobs.merge_cells(spark, spark.read.parquet(args.store_cells), spark.read.parquet(args.messages),
                          args.target)

@@ -75,9 +75,11 @@ def recommend_to_sql(spark: SparkSession, store_cells: DataFrame, url: str, tabl
 
 def file_publish(spark: SparkSession, listing: DataFrame, lines: DataFrame, registry: str,
                  topic: str, bootstrap_servers: str | None = None, folder: str | None = None,
-                 rejects_path: str | None = None) -> DataFrame:
+                 rejects_path: str | None = None, register: DataFrame | None = None) -> DataFrame:
     """Register each listed file's manifest, then publish its envelopes.
 
+    ``register`` has the files to register where not all are.
+
     Registration comes first, so the ingest never sees a key of an unregistered
     version. Empty files are registered with no keys and count as complete.
     Returns the new registrations.
@@ -85,7 +87,8 @@ def file_publish(spark: SparkSession, listing: DataFrame, lines: DataFrame, regi
     ensure_settings(spark)
     classified = files.classify_lines(files.listed_lines(lines, listing)).persist()
     try:
-        regs = registry_ops.register(spark, registry, listing, files.manifest(classified))
+        regs = registry_ops.register(spark, registry, listing if register is None else register,
+                                     files.manifest(classified))
         if rejects_path:
             append_new(files.publish_rejects(classified), rejects_path, ["filename", "line_no"])
         envelopes = (files.envelopes(classified)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwright.operators.sequence import dense_sequence
+from cellwright.session import join_path
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
@@ -26,18 +27,25 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"))
 
 
-def read_line_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """All text files below a folder: their listing and their numbered lines.
+def folder_root(spark: SparkSession, folder: str) -> str:
+    """What comes before a file's name inside the folder in its full path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+
+
+def read_line_folder(spark: SparkSession, folder: str,
+                     names: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """All text files below a folder, or those named: their listing and their numbered lines.
 
     The listing has ``filename`` (the path inside the folder), ``size_bytes`` and
     ``lines``, for empty files too. Lines have ``filename, line_no, line``, numbered
     from 1 in each file. Only a newline ends a line, and large files are read in
     parallel parts.
     """
-    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    root = files.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(
+        folder if names is None else [join_path(folder, name) for name in names])
+    root = folder_root(spark, folder)
     named = [(unquote(file).split(root, 1)[1],) for file in raw.inputFiles()]
 
     decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
