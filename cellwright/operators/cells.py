@@ -1,8 +1,8 @@
 """The long cell table: one row per stored cell version.
 
 ``tablename, rowkey, family, qualifier, value, version``. A later put (greater
-version) replaces an earlier one. Per-row work partitions by (tablename, rowkey),
-so the reduction to current cells and the per-row step share one shuffle.
+version) replaces an earlier one. Versions are reduced to cells where they are read, and
+only what is left is shuffled, however often a cell was written.
 """
 
 from __future__ import annotations
@@ -32,8 +32,7 @@ def latest_cells(cells: DataFrame) -> DataFrame:
 
 def scan_rows(cells: DataFrame, table: str = BEHAVIOR_TABLE) -> DataFrame:
     """One row per row key of a table with its current cells in family, qualifier byte order."""
-    per_row = cells.where(F.col("tablename") == table).repartition("tablename", "rowkey")
-    current = latest_cells(per_row)
+    current = latest_cells(cells.where(F.col("tablename") == table))
     return (current.groupBy("tablename", "rowkey")
             .agg(F.sort_array(F.collect_list(F.struct("family", "qualifier", "value", "version")))
                  .alias("cells")))
@@ -65,8 +64,7 @@ def stored_ratings(cells: DataFrame, table: str = BEHAVIOR_TABLE) -> DataFrame:
 
 def overwritten_rows(cells: DataFrame, table: str = BEHAVIOR_TABLE) -> DataFrame:
     """Rows with at least one cell whose versions hold two or more distinct values."""
-    per_row = cells.where(F.col("tablename") == table).repartition("rowkey")
-    per_cell = (per_row.groupBy("rowkey", "family", "qualifier")
+    per_cell = (cells.where(F.col("tablename") == table).groupBy("rowkey", "family", "qualifier")
                 .agg((F.min("value") != F.max("value")).alias("_changed"),
                      F.min("version").alias("_first"), F.max("version").alias("_last")))
     return (per_cell.groupBy("rowkey")
@@ -78,11 +76,10 @@ def overwritten_rows(cells: DataFrame, table: str = BEHAVIOR_TABLE) -> DataFrame
 def table_sizes(cells: DataFrame) -> DataFrame:
     """Per table: distinct row keys, distinct cells, stored versions and newest version.
 
-    Counted cell, then row, then table: the first two steps share the shuffle on
-    (tablename, rowkey) and the last sees one partial row per table and task.
+    Counted cell, then row, then table. Versions combine before the first shuffle, so a
+    cell written millions of times is one row in it for each task.
     """
-    per_cell = (cells.repartition("tablename", "rowkey")
-                .groupBy(*CELL_KEY)
+    per_cell = (cells.groupBy(*CELL_KEY)
                 .agg(F.count(F.lit(1)).alias("_versions"), F.max("version").alias("_newest")))
     per_row = (per_cell.groupBy("tablename", "rowkey")
                .agg(F.count(F.lit(1)).alias("_cells"), F.sum("_versions").alias("_versions"),

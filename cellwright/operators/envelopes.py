@@ -173,16 +173,14 @@ def destination_tables(envelopes: DataFrame) -> DataFrame:
 
 
 def table_cell_counts(envelopes: DataFrame) -> DataFrame:
-    """Distinct cells and row keys with cells per destination table (0 when none)."""
-    cells = envelope_cells(envelopes).repartition("tablename", "rowkey")
-    per_cell = cells.select("tablename", "rowkey", "family", "qualifier").distinct()
-    per_row = per_cell.groupBy("tablename", "rowkey").agg(F.count(F.lit(1)).alias("_cells"))
-    per_table = per_row.groupBy("tablename").agg(F.sum("_cells").alias("cells"),
-                                                 F.count(F.lit(1)).alias("rowkeys"))
-    tables = destination_tables(envelopes).select("tablename")
-    return (tables.join(per_table, "tablename", "left")
-            .select("tablename", F.coalesce("cells", F.lit(0)).cast("bigint").alias("cells"),
-                    F.coalesce("rowkeys", F.lit(0)).cast("bigint").alias("rowkeys")))
+    """Distinct cells and row keys with cells per destination table (0 when none).
+
+    ``envelopes`` may hold copies of messages: they have the same cells.
+    """
+    names = accepted(envelopes).select("tablename", "rowkey", F.explode_outer(F.map_keys("columns")).alias("_name"))
+    per_row = names.distinct().groupBy("tablename", "rowkey").agg(F.count("_name").alias("_cells"))
+    return per_row.groupBy("tablename").agg(F.sum("_cells").alias("cells"),
+                                            F.count_if(F.col("_cells") > 0).alias("rowkeys"))
 
 
 def unknown_file_messages(envelopes: DataFrame, files: DataFrame) -> DataFrame:

@@ -126,11 +126,6 @@ def file_lateness(files: DataFrame, manifest_rows: DataFrame, ack_rows: DataFram
 
 def lines_to_resend(published: DataFrame, pending: DataFrame) -> DataFrame:
     """Publishable lines whose row key never arrived, each with the reason that would stop it again."""
-    lines = published.join(pending, ["filename", "rowkey"], "left_semi")
-    messages = lines.select(
-        F.col("filename").alias("topic"), F.lit(0).alias("partition"), F.col("line_no").alias("offset"),
-        F.lit(None).cast("timestamp_ntz").alias("publish_ts"), F.encode("envelope", "UTF-8").alias("value"))
-    reasons = parse_envelopes(messages).select(
-        F.col("topic").alias("filename"), F.col("offset").alias("line_no"), "reject_reason")
-    return lines.join(reasons, ["filename", "line_no"]).select(
-        "filename", "line_no", "rowkey", "envelope", "reject_reason")
+    lines = published.join(pending, ["filename", "rowkey"], "left_semi").select(
+        F.struct("filename", "line_no", "rowkey", "envelope").alias("line"), F.encode("envelope", "UTF-8").alias("value"))
+    return parse_envelopes(lines).select("line.*", "reject_reason")

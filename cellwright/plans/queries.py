@@ -251,7 +251,7 @@ def destination_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return envelopes.table_cell_counts(_envelopes(spark, folder))
+    return envelopes.table_cell_counts(envelopes.parse_envelopes(_table(spark, folder, "sensor_messages")))
 
 
 def unknown_file_messages(spark: SparkSession, folder: str) -> DataFrame:
