@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cellwright.llm.tables import boxed, column, stored, unboxed, whole_text
 
-OTHER, MOST_FACTOR = "*", 1e3
+OTHER = "*"
+FINITE = 1e100  # keeps factors of categories that must be kept whole from overflowing
 MOST_LISTED, MOST_CELLS = 1_000, 10_000  # values and combinations raked on the driver; more stay in tables
 Targets = dict[str, dict[str, float] | DataFrame]
 
@@ -47,7 +48,7 @@ def rake(cells: dict[tuple, float], targets: list[dict[str, float]], keep: float
             for c, tokens in need.items():
                 if now[c] > 0:
                     before = factors[d][c]
-                    factors[d][c] = min(MOST_FACTOR, before * tokens / now[c])
+                    factors[d][c] = min(FINITE, before * tokens / now[c])
                     change = max(change, abs(factors[d][c] / before - 1))
         if change < tolerance:
             break
@@ -88,7 +89,7 @@ def needed(cells: DataFrame, name: str, target: DataFrame, keep: float) -> DataF
 
 
 def rake_tables(cells: DataFrame, targets: list[DataFrame], keep: float,
-                rounds: int = 300, tolerance: float = 1e-6) -> DataFrame:
+                rounds: int = 300, tolerance: float = 1e-9) -> DataFrame:
     """``rake`` for more cells than the driver should hold: adds each cell's ``probability``.
 
     ``cells`` has a column for each dimension and ``tokens``; targets have ``value`` and ``share``.
@@ -108,7 +109,7 @@ def rake_tables(cells: DataFrame, targets: list[DataFrame], keep: float,
         for d, name in enumerate(names):
             now = weighed().groupBy(name).agg(F.sum(F.col("tokens") * F.col("probability")).alias("now"))
             before, some = F.col(f"{name}_factor"), F.col("now") > 0
-            after = F.when(some, F.least(F.lit(MOST_FACTOR), before * F.col("need") / F.col("now"))).otherwise(before)
+            after = F.when(some, F.least(F.lit(FINITE), before * F.col("need") / F.col("now"))).otherwise(before)
             factors[d] = stored(factors[d].join(now, name).select(
                 name, "need", after.alias(f"{name}_factor"),
                 F.when(some, F.abs(after / before - 1)).otherwise(0.0).alias("change")), "factors")
