@@ -386,6 +386,16 @@ def behavior_ingest(spark: SparkSession, folder: str) -> DataFrame:
                                    "qualifier", "value")
 
 
+def ingested_top_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The most active users by the counts that the ingest keeps, without reading events again."""
+    return behavior.top_users(_run_behavior_ingest(spark, folder).user_activity(spark))
+
+
+def ingested_pending_rowkeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Row keys of sensor files that the ingest still waits for, from its bitmaps of received keys."""
+    return _run_sensor_ingest(spark, folder).pending_rowkeys(spark)
+
+
 def _run_sensor_ingest(spark: SparkSession, folder: str) -> SensorIngest:
     root = fresh_work_dir(spark, "sensor-ingest")
     registry = join_path(root, "registry")

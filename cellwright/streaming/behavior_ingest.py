@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellwright.operators.behavior import (BEHAVIOR_FIELDS, COORDINATES, behavior_cells,
-                                           parse_behavior)
+                                           parse_behavior, ratings_from_fields, user_activity)
 from cellwright.operators.sequence import dense_sequence
 from cellwright.session import ensure_settings, join_path
 from cellwright.streaming.batches import BatchTable, OffsetLog
@@ -32,6 +32,14 @@ REJECTS_SCHEMA = ("topic string, partition int, offset bigint, publish_ts timest
 SEQUENCE_SCHEMA = "first_seq bigint, accepted bigint, batch_id bigint"
 
 
+ACTIVITY_SCHEMA = "user int, events bigint"
+
+
+def merge_activity(counts: DataFrame) -> DataFrame:
+    """Events per user over several batches."""
+    return counts.groupBy("user").agg(F.sum("events").alias("events"))
+
+
 @dataclass
 class BehaviorIngest:
     """Paths of the job's tables; ``process_batch`` is the foreachBatch function."""
@@ -40,10 +48,10 @@ class BehaviorIngest:
     table: str = BEHAVIOR_TABLE
 
     def stored(self, name: str) -> BatchTable:
-        """One of the job's tables: cells, rejects or sequence_log."""
+        """One of the job's tables: cells, rejects, activity or sequence_log."""
         schema, options = {
             "cells": (CELLS_SCHEMA, {"sort_by": ("rowkey",)}), "rejects": (REJECTS_SCHEMA, {}),
-            "sequence_log": (SEQUENCE_SCHEMA, {})}[name]
+            "activity": (ACTIVITY_SCHEMA, {"merge": merge_activity}), "sequence_log": (SEQUENCE_SCHEMA, {})}[name]
         return BatchTable(join_path(self.output_root, name), schema, **options)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -63,6 +71,7 @@ class BehaviorIngest:
                                    "version": F.col("rowkey").cast("bigint"),
                                    "batch_id": F.lit(batch_id).cast("bigint")}))
             self.stored("cells").write(cells, batch_id)
+            self.stored("activity").write(user_activity(ratings_from_fields(numbered)), batch_id)
             rejects = (parsed.where(F.col("reject_reason").isNotNull())
                        .dropDuplicates(COORDINATES).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
             self.stored("rejects").write(rejects, batch_id)
@@ -95,6 +104,10 @@ class BehaviorIngest:
     def cells(self, spark) -> DataFrame:
         return self.stored("cells").read(spark)
 
+    def user_activity(self, spark) -> DataFrame:
+        """Valid events per user, from the counts of the batches; no event is read again."""
+        return merge_activity(self.stored("activity").read(spark))
+
     def rejects(self, spark) -> DataFrame:
         return self.stored("rejects").read(spark)
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -86,12 +86,16 @@ class SensorIngest:
         repeated = OffsetLog(join_path(self.output_root, "offsets")).note(batch, batch_id)
         envelopes = parse_envelopes(batch.dropDuplicates(COORDINATES)).persist()
         try:
-            self.table("cells").write(envelope_cells(envelopes).withColumn("batch_id", bid), batch_id)
+            # Totals are counted while the rows are written.
+            written, refused = Observation(), Observation()
+            cells = envelope_cells(envelopes).withColumn("batch_id", bid)
+            self.table("cells").write(cells.observe(written, F.count(F.lit(1)).alias("n")), batch_id)
             rejects = envelopes.where(F.col("reject_reason").isNotNull())
             if repeated:  # a message delivered again is rejected only once
                 known = self.table("rejects").first(spark, batch_id).where(F.col("batch_id").isin(repeated))
                 rejects = rejects.join(known, COORDINATES, "left_anti")
-            self.table("rejects").write(rejects.withColumn("batch_id", bid), batch_id)
+            rejects = rejects.withColumn("batch_id", bid).observe(refused, F.count(F.lit(1)).alias("n"))
+            self.table("rejects").write(rejects, batch_id)
             acks = (accepted(envelopes).groupBy("filename", "rowkey")
                     .agg(F.count(F.lit(1)).alias("deliveries"),
                          F.min("publish_ts").alias("first_ts"))
@@ -102,6 +106,7 @@ class SensorIngest:
             self.table("progress").write(progress, batch_id)
             self._update_status(spark, batch_id)
             if self.show_progress:
+                print(f"batch {batch_id}: {written.get['n']} cells written, {refused.get['n']} messages rejected")
                 self.table("progress").batch(spark, batch_id).orderBy("filename").show(10, truncate=False)
         finally:
             envelopes.unpersist()

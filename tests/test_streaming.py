@@ -72,6 +72,9 @@ def test_behavior_ingest_replayed_batch_changes_nothing(spark, scratch_dir):
     first = spark.read.parquet(os.path.join(source, "part-000.parquet"))
     job.process_batch(first, 0)
     assert spark_rows(job.cells(spark).drop("batch_id")) == before
+    # Counts kept per batch add up to a full count.
+    want = spark_rows(queries.raw_user_activity(spark, table_folder("sf0.001")))
+    assert spark_rows(job.user_activity(spark)) == want
 
 
 def test_behavior_ingest_resumes_after_restart(spark, scratch_dir):
@@ -127,6 +130,17 @@ def test_sensor_ingest_matches_batch_queries(spark, scratch_dir):
     assert regs.count() > 0
 
 
+def test_progress_counts_what_is_written(spark, scratch_dir, capsys):
+    folder = table_folder("sf0.001")
+    registry = os.path.join(scratch_dir, "registry")
+    queries._register_listed_files(spark, folder, registry)
+    job = SensorIngest(os.path.join(scratch_dir, "tables"), registry, show_progress=True)
+    messages = spark.read.parquet(os.path.join(folder, "sensor_messages.parquet"))
+    job.process_batch(messages, 0)
+    cells, rejects = job.table("cells").batch(spark, 0).count(), job.rejects(spark).count()
+    assert f"batch 0: {cells} cells written, {rejects} messages rejected" in capsys.readouterr().out
+
+
 def test_sensor_ingest_replayed_batch_changes_nothing(spark, scratch_dir):
     folder = table_folder("sf0.001")
     source = split_messages("sensor_messages", os.path.join(scratch_dir, "in"), 2)
