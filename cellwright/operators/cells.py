@@ -205,6 +205,35 @@ def hourly_readings(readings: DataFrame) -> DataFrame:
         F.avg(number).alias("mean"), F.sqrt(F.avg(number * number)).alias("rms")))
 
 
+def silent_seconds(cells: DataFrame) -> DataFrame:
+    """Seconds without a reading, per table and hour (tablename, hour, silent, silent_share).
+
+    A table's hours run from its own first reading to the latest of any table, so one
+    that has stopped keeps getting rows. Cells without a valid time are left out.
+    """
+    seconds = cells.select("tablename", rowkey_time(F.col("rowkey")).alias("time")).where("time is not null").distinct()
+    hour = F.expr("time - make_dt_interval(0, 0, minute(time), second(time))")
+    busy = seconds.groupBy("tablename", hour.alias("hour")).agg(F.count("*").alias("busy"))
+    spans = busy.groupBy("tablename").agg(F.min("hour").alias("first")).crossJoin(
+        F.broadcast(busy.agg(F.max("hour").alias("last"))))
+    hours = (spans.withColumn("day", F.explode(F.sequence(F.col("first").cast("date"), F.col("last").cast("date"))))
+             .withColumn("h", F.explode(F.sequence(F.lit(0), F.lit(23))))
+             .withColumn("hour", F.expr("cast(day as timestamp_ntz) + make_dt_interval(0, h)"))
+             .where("hour between first and last").select("tablename", "hour"))
+    silent = 3600 - F.coalesce("busy", F.lit(0).cast("bigint"))
+    return hours.join(busy, ["tablename", "hour"], "left").select(
+        "tablename", "hour", silent.alias("silent"), (silent / 3600).alias("silent_share"))
+
+
+def drift(hourly: DataFrame) -> DataFrame:
+    """Each hour's rms beside the median rms of all earlier hours of its channel."""
+    channel = ["tablename", "family", "qualifier"]
+    past = Window.partitionBy(*channel).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    return (hourly.where("readings > 0").select(
+        *channel, "hour", "rms", F.count("*").over(past).alias("earlier"), F.percentile("rms", 0.5).over(past).alias("usual"))
+        .withColumn("ratio", F.try_divide("rms", "usual")))
+
+
 def restored_events(cells: DataFrame, table: str = BEHAVIOR_TABLE) -> DataFrame:
     """Every event ever put into a behaviour table, overwritten ones too, under a row key of its own.
 

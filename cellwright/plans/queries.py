@@ -416,6 +416,17 @@ def vibration_hourly(spark: SparkSession, folder: str) -> DataFrame:
         envelopes.latest_envelope_cells(envelopes.envelope_cells(_envelopes(spark, folder)))))
 
 
+def vibration_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly vibration against the same channel's past, to find machines that begin to vibrate differently."""
+    return cells.drift(vibration_hourly(spark, folder))
+
+
+def sensor_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of seconds without a reading, per machine table and hour, to find machines that stop sending."""
+    parsed = envelopes.parse_envelopes(_table(spark, folder, "sensor_messages"))
+    return cells.silent_seconds(envelopes.envelope_cells(parsed))
+
+
 def batch_progress(spark: SparkSession, folder: str) -> DataFrame:
     return _run_sensor_ingest(spark, folder).progress(spark) \
         .select("batch_id", "filename", "acked")
