@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cellwright.functions.times import valid_time
+
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SALTED_FORMAT = "ssyyyy-MM-dd HH:mm:ss"
 
@@ -22,9 +24,7 @@ def salted_rowkey(ts: Column) -> Column:
 
 def rowkey_time(rowkey: Column) -> Column:
     """The reading time inside a salted key (third character on), or null if invalid."""
-    body = F.substring(rowkey, 3, 1 << 30)
-    well_formed = body.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
-    return F.when(well_formed, body.try_cast("timestamp_ntz"))
+    return valid_time(F.substring(rowkey, 3, 1 << 30))
 
 
 def salt_matches(rowkey: Column) -> Column:

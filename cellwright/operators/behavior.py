@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cellwright.functions.ids import ITEM_PREFIX, USER_PREFIX, decode_id, whole_number
 from cellwright.functions.text import utf8_text
+from cellwright.functions.times import micros_between, valid_time
 from cellwright.operators.sequence import dense_sequence
 
 FIELD_SEPARATOR = "\x01"
@@ -95,6 +96,36 @@ def user_item_counts(ratings: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").cast("bigint").alias("total")))
 
 
+def sessions(messages: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visits of each user by event time: (user, started, ended, events, items).
+
+    A visit lasts as long as the next event comes at most ``gap_seconds`` after the one
+    before. Rejected messages and those whose user or time cannot be read are left out;
+    messages equal in all four fields are one event. Events within one stretch of
+    ``gap_seconds`` always share a visit, so only the first and last time of each stretch
+    are put in order: a user's window has few rows, however many events there are.
+    """
+    if gap_seconds < 1:
+        raise ValueError("gap_seconds must be at least 1")
+    gap, epoch = gap_seconds * 1_000_000, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    events = (parse_behavior(messages).where(F.col("reject_reason").isNull())
+              .select(decode_id(F.col("uid"), USER_PREFIX).alias("user"), "behavior", "aid",
+                      valid_time(F.col("time")).alias("at"))
+              .where(F.col("user").isNotNull() & F.col("at").isNotNull()).distinct())
+    items = (events.withColumn("stretch", F.floor(micros_between(epoch, F.col("at")) / gap))
+             .groupBy("user", "stretch", "aid")
+             .agg(F.count("*").alias("events"), F.min("at").alias("first"), F.max("at").alias("last")))
+    stretches = items.groupBy("user", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("user").orderBy("stretch")
+    opens = F.coalesce(micros_between(F.lag("last").over(in_order), F.col("first")) > gap, F.lit(True))
+    visits = (stretches.withColumn("opens", F.when(opens, F.col("first")))
+              .select("user", "stretch", F.last("opens", ignorenulls=True).over(in_order).alias("started")))
+    return (items.join(visits, ["user", "stretch"]).groupBy("user", "started", "aid")
+            .agg(F.sum("events").alias("events"), F.max("last").alias("last"))
+            .groupBy("user", "started")
+            .agg(F.max("last").alias("ended"), F.sum("events").alias("events"), F.count("*").alias("items")))
+
+
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Payloads (compared byte for byte) carried by more than one row.
 

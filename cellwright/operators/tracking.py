@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellwright.functions.times import micros_between
 from cellwright.operators.envelopes import parse_envelopes
 
 CAUSE_REJECTED = "rejected"
@@ -120,7 +121,7 @@ def file_lateness(files: DataFrame, manifest_rows: DataFrame, ack_rows: DataFram
                                          F.count_if(F.col("first_ts").isNull()).alias("pending")))
     return (files.join(per_file, "filename", "left")
             .select("filename", "modified_at", "last_arrival",
-                    F.expr("timestampdiff(MICROSECOND, modified_at, last_arrival)").alias("delay_us"),
+                    micros_between(F.col("modified_at"), F.col("last_arrival")).alias("delay_us"),
                     F.coalesce("pending", F.lit(0).cast("bigint")).alias("pending")))
 
 

@@ -53,6 +53,11 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return behavior.duplicate_deliveries(_table(spark, folder, "behavior_messages"))
 
 
+def behavior_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's visits by event time, a visit ending where 30 minutes pass without an event."""
+    return behavior.sessions(_table(spark, folder, "behavior_messages"))
+
+
 def user_item_counts(spark: SparkSession, folder: str) -> DataFrame:
     return behavior.user_item_counts(message_ratings(spark, folder))
 
