@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cellwright.functions.ids import ITEM_PREFIX, USER_PREFIX, encode_id
 from cellwright.operators.behavior import TOP_USERS, top_users, user_activity
 from cellwright.operators.cells import BEHAVIOR_TABLE, stored_ratings
+from cellwright.operators.inner_products import top_products
 
 # The largest top-user list or candidate list that is shipped to every task.
 BROADCAST_ROW_LIMIT = 200_000
@@ -130,19 +131,25 @@ def recommend_live(ratings: DataFrame, item_factors: DataFrame, k: int = 3) -> D
         users.unpersist()
 
 
+def recommend_everyone(ratings: DataFrame, settings: AlsSettings, n_users: int = TOP_USERS, k: int = 3) -> DataFrame:
+    """(user, rank, item, score) for every user, from item factors trained on the n most active ones."""
+    training = active_user_ratings(ratings, n_users).persist()
+    try:
+        if training.isEmpty():
+            return ratings.sparkSession.createDataFrame([], "user int, rank int, item int, score float")
+        items = train(training, settings).itemFactors
+        return top_products(fold_in(ratings, items, settings).select("id", "features"), items, k)
+    finally:
+        training.unpersist()
+
+
 def top_k(model: ALSModel, k: int) -> DataFrame:
     """Each trained user's k best items among the trained items: (user, rank, item, score)."""
     if model.rank == 1:
         users = model.userFactors.select("id", F.get("features", 0).alias("factor"))
         items = model.itemFactors.select("id", F.get("features", 0).alias("factor"))
         return top_k_rank1(users, items, k)
-    recs = model.recommendForAllUsers(k)
-    exploded = recs.select("user", F.posexplode("recommendations").alias("_pos", "_r"))
-    ranked = exploded.select("user", F.col("_r.item").alias("item"),
-                             F.col("_r.rating").alias("score"))
-    order = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
-    return ranked.select("user", F.row_number().over(order).cast("int").alias("rank"),
-                         "item", "score")
+    return top_products(model.userFactors, model.itemFactors, k)
 
 
 def format_recommendations(recs: DataFrame) -> DataFrame:

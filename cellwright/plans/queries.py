@@ -209,6 +209,11 @@ def recommend_live(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.recommend_live(spark, messages, factors)
 
 
+def recommend_everyone(spark: SparkSession, folder: str, rank: int = 8, k: int = 3) -> DataFrame:
+    """The k best items of every stored user, with several factors each and without scoring every pair."""
+    return rec.recommend_everyone(ratings_extract(spark, folder), rec.AlsSettings(rank=rank), k=k)
+
+
 def recommend_evaluate(spark: SparkSession, folder: str, rank: int = 1, k: int = 3) -> DataFrame:
     """Whether each active user's newest item is among those recommended without it."""
     return rec.evaluate(_table(spark, folder, "store_cells"), k=k, settings=rec.AlsSettings(rank=rank))
