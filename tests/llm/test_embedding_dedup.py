@@ -2,7 +2,9 @@ import os
 
 import numpy as np
 
-from cellwright.llm.embedding_dedup import build_tree, embedding_groups, linked_pairs
+from cellwright.llm import embedding_dedup
+from cellwright.llm.cover_tree import build_tree, close_pairs
+from cellwright.llm.embedding_dedup import embedding_groups
 from tests.conftest import data_root
 from tests.llm.test_simhash import components
 
@@ -33,11 +35,44 @@ def test_odd_vectors(spark):
     assert embedding_groups(table.limit(0)).count() == 0
 
 
+def clustered(rng, n, clusters=12, size=16):
+    widths = np.linspace(0, 0.6, clusters)
+    which = rng.integers(0, clusters, n)
+    return rng.normal(size=(clusters, size))[which] + rng.normal(size=(n, size)) * widths[which][:, None]
+
+
 def test_dual_traversal_finds_all_pairs():
     rng = np.random.default_rng(8)
-    centres = rng.normal(size=(12, 16))
-    points = np.vstack([c + rng.normal(size=(30, 16)) * w for c, w in zip(centres, np.linspace(0, 0.6, 12))])
+    points = np.vstack([clustered(rng, 400), rng.normal(size=(40, 16)), np.ones((5, 16))])
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    rng.shuffle(points)
+    for cut in (1, 7, 200):
+        (one, a), (two, b) = build_tree(points[:cut]), build_tree(points[cut:])
+        for x, y, p, q in ((a, b, points[:cut][one], points[cut:][two]), (b, b, points[cut:][two], points[cut:][two])):
+            i, j, _ = close_pairs(x, y, 0.93)
+            assert set(zip(i, j)) == set(zip(*np.nonzero(p @ q.T >= 0.93)))
+
+
+def test_trees_save_products_on_clustered_vectors():
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(40, 32))[rng.integers(0, 40, 2000)] + rng.normal(size=(2000, 32)) * 0.05
     points /= np.linalg.norm(points, axis=1)[:, None]
-    a, b = build_tree(points[:200]), build_tree(points[200:])
-    for x, y in ((a, b), (a, a)):
-        assert (linked_pairs(x, y, 0.93) == (x.points @ y.points.T >= 0.93)).all()
+    a, b = build_tree(points[:1000])[1], build_tree(points[1000:])[1]
+    assert close_pairs(a, b, 0.93)[2] < 1000 * 1000 / 10
+
+
+def test_many_trees_match_brute_force(spark, monkeypatch):
+    for name, size in (("BLOCK", 40), ("PART", 150), ("PIVOTS", 8)):
+        monkeypatch.setattr(embedding_dedup, name, size)
+    rng = np.random.default_rng(2)
+    vectors = clustered(rng, 700).astype(np.float32)
+    vectors[600:] = vectors[:100]  # copies
+    rows = [(i + 1, v.tolist(), int(i % 5 == 0)) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    assert {tuple(r) for r in embedding_groups(table).collect()} == expected(rows)
+
+
+def test_a_repeated_key_keeps_all_its_rows(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, None, 1), (1, [0.0, 1.0], 2), (2, [1.0, 0.1], 1), (3, [1.0, 1.0], 2)]
+    got = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted(map(tuple, got.collect())) == [(1, 0, 1, True)] * 2 + [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
