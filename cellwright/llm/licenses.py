@@ -31,6 +31,10 @@ SENTENCES: dict[str, str] = {
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0.",
     "cc-by-4": "Licensed under CC BY 4.0.",
     "cc-by-sa-4": "Licensed under CC BY-SA 4.0.",
+    "isc-older": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement:",
+    "cc0-waiver": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
     "reserved": "All rights reserved.",
 }
 
@@ -39,6 +43,8 @@ LICENCES: list[tuple[str, tuple[str, ...]]] = [
     ("MIT", ("mit-grant", "mit-notice", "mit-warranty")),
     ("MIT", ("mit-grant", "mit-notice")),
     ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-older",)),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache-header", "apache-copy")),
@@ -52,9 +58,48 @@ LICENCES: list[tuple[str, tuple[str, ...]]] = [
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
     ("CC-BY-4.0", ("cc-by-4",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
+    ("CC0-1.0", ("cc0-waiver",)),
+    ("Unlicense", ("unlicense",)),
     ("All-Rights-Reserved", ("reserved",)),
 ]
 
+# GNU licences by full name and version, with their identifier.
+GNU = {("General Public License", "2"): "GPL-2.0", ("General Public License", "3"): "GPL-3.0",
+       ("Lesser General Public License", "2.1"): "LGPL-2.1", ("Lesser General Public License", "3"): "LGPL-3.0",
+       ("Affero General Public License", "3"): "AGPL-3.0"}
+TERMS = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}"
+
+# Their notices differ in what they cover and in whether later versions are allowed.
+for (title, version), name in GNU.items():
+    for work in ("program", "library", "software", "file"):
+        for terms, wording in {
+                "or-later": f"{title} as published by the Free Software Foundation, either version {version} "
+                            "of the License, or (at your option) any later version.",
+                "only": f"{title} version {version} as published by the Free Software Foundation.",
+                "only-dated": f"{title} as published by the Free Software Foundation, version {version}.",
+                "only-stated": f"{title} as published by the Free Software Foundation; version {version} of the License."}.items():
+            sentence = f"{name}-{terms}-{work}"
+            if sentence != "GPL-3.0-or-later-program":  # listed above
+                SENTENCES[sentence] = TERMS.format(work, wording)
+                LICENCES.append((f"{name}-{'or-later' if terms == 'or-later' else 'only'}", (sentence,)))
+
+for version, place in {"2.0": "Eclipse Public License 2.0 which is available at {}://www.eclipse.org/legal/epl-2.0",
+                       "1.0": "Eclipse Public License v1.0 which accompanies this distribution, and is available at "
+                              "{}://www.eclipse.org/legal/epl-v10.html"}.items():
+    for scheme in ("http", "https"):
+        SENTENCES[f"epl-{version}-{scheme}"] = ("This program and the accompanying materials are made available "
+                                                "under the terms of the " + place.format(scheme))
+        LICENCES.append((f"EPL-{version}", (f"epl-{version}-{scheme}",)))
+
+# Tags in source files name one licence by its identifier.
+for name in sorted({name for name, _ in LICENCES} - {"All-Rights-Reserved"} | {
+        f"{name}-{terms}" for name in GNU.values() for terms in ("only", "or-later")}):
+    SENTENCES[f"tag-{name}"] = f"SPDX-License-Identifier: {name}"
+    LICENCES.append((name, (f"tag-{name}",)))
+
+# The BSD sentence on names has the owner's name in it, so these words identify it.
+NAMES_CLAUSE = "be used to endorse or promote products derived from this software"
+
 # A line break inside a sentence is ordinary white space, but one line of a longer run
 # may also hold a whole notice, so a sentence is looked up whole and then line by line.
 # Titles and copyright lines often lack a full stop: a sentence also ends at a line without
@@ -66,8 +111,8 @@ FIRST_CODE = 0xE000  # private-use characters stand for the identifiers
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower-case letters and digits with one space between words."""
-    return F.trim(F.regexp_replace(ascii_lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """Lower-case letters and digits with one space between words; a list mark such as ``(a)`` in front goes."""
+    return F.trim(F.regexp_replace(ascii_lower(sentence), r"^[^\p{L}\p{N}]*[a-z0-9]{1,2}\)|[^\p{L}\p{N}]+", " "))
 
 
 def find_licences(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -77,7 +122,7 @@ def find_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     are matched against it from left to right, each sentence counting once. Unknown
     sentences in between (names, years) do not break a sequence. Reserved rights count
     unless a licence follows as the next known sentence: the line then belongs to its
-    copyright notice. Null and empty texts have an empty list. An input column
+    copyright notice. Tags that combine licences are not read. Null and empty texts have an empty list. An input column
     ``licences`` is replaced.
     """
     codes = {re.sub(r"[\W_]+", " ", sentence.lower()).strip(): chr(FIRST_CODE + i)
@@ -88,7 +133,8 @@ def find_licences(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def code(sentence: Column) -> Column:
         return let(normalised(sentence), lambda s: F.when(
-            s.isin(list(codes)), F.element_at(literal(codes), s)).otherwise(""))
+            s.isin(list(codes)), F.element_at(literal(codes), s))
+            .when(s.contains(NAMES_CLAUSE), code_of["bsd-names"]).otherwise(""))
 
     def codes_in(sentence: Column) -> Column:
         return let(code(sentence), lambda whole: F.when((whole != "") | ~F.contains(sentence, F.lit("\n")), whole)

@@ -141,6 +141,42 @@ def test_licences_by_ordered_sentences(spark, odd_documents):
     assert find_licences(odd_documents.limit(0)).count() == 0
 
 
+def test_licences_in_their_usual_layouts(spark):
+    # Notices made up for the test from common layouts, with invented owners.
+    bsd = ("Copyright (c) 2020, Example Org\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or "
+           "without\nmodification, are permitted provided that the following conditions are met:\n\n{} Redistributions of source code "
+           "must retain the above copyright notice,\n   this list of conditions and the following disclaimer.\n{} Redistributions in "
+           "binary form must reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the "
+           "documentation\n   and/or other materials provided with the distribution.\n")
+    names = ("{} Neither the name of {} nor the names of its\n   contributors may be used to endorse or promote products derived from\n"
+             "   this software without specific prior written permission.\n")
+    gnu = ("/*\n * This {} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {}\n * License{} as "
+           "published by the Free Software Foundation{}.\n */\nint x;")
+    later = "; either\n * version {} of the License, or (at your option) any later version"
+    texts = {
+        bsd.format("(a)", "(b)"): ["BSD-2-Clause"],
+        bsd.format("1.", "2.") + names.format("3.", "Example Org"): ["BSD-3-Clause"],
+        bsd.format("a)", "b)") + names.format("c)", "Example Inc."): ["BSD-3-Clause"],
+        bsd.format("*", "*") + "* The name of the author may not be used to endorse or promote products\n  derived from this software "
+        "without specific prior written permission.": ["BSD-3-Clause"],
+        gnu.format("program", "General Public", "", later.format(2)): ["GPL-2.0-or-later"],
+        gnu.format("program", "General Public", " version 2", ""): ["GPL-2.0-only"],
+        gnu.format("library", "Lesser General Public", "", later.format("2.1")): ["LGPL-2.1-or-later"],
+        gnu.format("program", "Affero General Public", "", later.format(3)): ["AGPL-3.0-or-later"],
+        "// SPDX-License-Identifier: GPL-2.0-only\n#include <x.h>": ["GPL-2.0-only"],
+        "# SPDX-License-Identifier: Apache-2.0\nimport x": ["Apache-2.0"],
+        "# SPDX-License-Identifier: MIT OR Apache-2.0\nimport x": [],
+        "/* SPDX-License-Identifier: EPL-2.0 */": ["EPL-2.0"],
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it.": ["Unlicense"],
+        "To the extent possible under law, the author(s) have dedicated all copyright\nand related and neighboring rights to this software "
+        "to the public domain\nworldwide. More.": ["CC0-1.0"],
+        "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is "
+        "available at https://www.eclipse.org/legal/epl-2.0/\n\nContributors: none": ["EPL-2.0"],
+    }
+    for row in find_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect():
+        assert row.licences == texts[row.text], row.text
+
+
 def test_wrapped_licences_below_a_copyright_line(spark):
     # Licence files and source headers made up for the test.
     def laid_out(names, mark, gap, head="Copyright (c) 2024 Jane Doe"):
