@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from cellwright.llm.tables import boxed, column, stored, unboxed, whole_text
 
 OTHER = "*"
+KEEP = 0.8  # share of all tokens that a sample aims at
+MOST_USED = 0.95  # share of its tokens that a tempered target asks of a value at most
 FINITE = 1e100  # keeps factors of categories that must be kept whole from overflowing
 MOST_LISTED, MOST_CELLS = 1_000, 10_000  # values and combinations raked on the driver; more stay in tables
 Targets = dict[str, dict[str, float] | DataFrame]
@@ -119,25 +121,33 @@ def rake_tables(cells: DataFrame, targets: list[DataFrame], keep: float,
     return weighed()
 
 
-def tempered_targets(docs: DataFrame, columns: list[str], exponent: float = 0.7, tokens: str = "tokens") -> Targets:
+def tempered_targets(docs: DataFrame, columns: list[str], exponent: float = 0.7, tokens: str = "tokens",
+                     keep: float | None = None) -> Targets:
     """Shares proportional to a power of the present ones, so that large values give way to small ones.
 
-    Every value has a share of its own, null as ``*``. More than ``MOST_LISTED`` values
-    stay in a table of ``value`` and ``share``.
+    With ``keep``, each column goes only as far from its present shares towards these as a
+    sample of that part of all tokens can follow: no value then needs more than nearly all
+    of its tokens. Every value has a share of its own, null as ``*``. More than
+    ``MOST_LISTED`` values stay in a table of ``value`` and ``share``.
     """
     targets = {}
     for name in columns:
         sums = docs.groupBy(F.coalesce(column(name).cast("string"), F.lit(OTHER)).alias("value")).agg(
             F.sum(column(tokens)).cast("double").alias("tokens")).where("tokens > 0")
-        powers = sums.select("value", F.pow("tokens", F.lit(exponent)).alias("power"))
-        total = powers.agg(F.sum("power")).first()[0]
-        shares = powers.select("value", (F.col("power") / F.lit(total)).alias("share"))
+        power = F.pow("tokens", F.lit(exponent))
+        total, powers = sums.agg(F.sum("tokens"), F.sum(power)).first()
+        present, gain = F.col("tokens") / F.lit(total), power / F.lit(powers) - F.col("tokens") / F.lit(total)
+        way = 1.0
+        if keep:
+            spare = max(0.0, MOST_USED / keep - 1)  # by how much a share can grow, as a part of itself
+            way = min(1.0, sums.agg(F.min(F.when(gain > 0, present * spare / gain))).first()[0] or 0.0)
+        shares = sums.select("value", (present + F.lit(way) * gain).alias("share"))
         few = shares.limit(MOST_LISTED + 1).collect()
         targets[name] = dict(map(tuple, few)) if len(few) <= MOST_LISTED else shares
     return targets
 
 
-def mix_documents(docs: DataFrame, targets: Targets, keep: float = 0.8, tokens: str = "tokens",
+def mix_documents(docs: DataFrame, targets: Targets, keep: float = KEEP, tokens: str = "tokens",
                   key: str = "doc_id", seed: int = 17) -> DataFrame:
     """Sample rows so that expected token shares meet ``targets``; adds ``probability``.
 

@@ -12,7 +12,7 @@ from cellwright.llm.embedding_dedup import embedding_groups
 from cellwright.llm.lexical_search import search_documents
 from cellwright.llm.licenses import find_licences
 from cellwright.llm.line_dedup import drop_shared_lines
-from cellwright.llm.mixing import mix_documents, tempered_targets, token_estimate, topic_of
+from cellwright.llm.mixing import KEEP, mix_documents, tempered_targets, token_estimate, topic_of
 from cellwright.llm.packing import pack_documents
 from cellwright.llm.quality_model import score_quality
 from cellwright.llm.quality_rules import BASE, STRICT, passes, rule_ledger
@@ -90,7 +90,7 @@ def mix(docs: DataFrame) -> DataFrame:
     """
     docs = docs.withColumns({"topic": topic_of(F.col("text"), TOPICS), "tokens": token_estimate(F.col("text"))})
     narrow = stored(docs.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")), "shares")
-    return mix_documents(docs, tempered_targets(narrow, ["source", "lang", "topic"]))
+    return mix_documents(docs, tempered_targets(narrow, ["source", "lang", "topic"], keep=KEEP), keep=KEEP)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

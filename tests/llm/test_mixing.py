@@ -1,7 +1,11 @@
 import numpy as np
 import pytest
 
-from cellwright.llm.mixing import probability, rake, reachable
+from pyspark.sql import functions as F
+
+from cellwright.llm.mixing import probability, rake, reachable, tempered_targets, token_estimate, topic_of
+from cellwright.llm.queries import TOPICS, mix
+from tests.conftest import table_folder
 
 
 def independent(cells, targets, keep, rounds=3000):
@@ -47,3 +51,20 @@ def test_raking_agrees_with_an_independent_fit(seed):
         for c, share in zip(names, want):
             got = sum(n * probability(factors, cell) for cell, n in cells.items() if cell[d] == c) / kept
             assert abs(got - share) < 0.005
+
+
+def test_the_mix_meets_its_targets(spark):
+    """Expected and drawn token shares of every source, language and topic lie within a point of their targets."""
+    docs = spark.read.parquet(f"{table_folder('sf0.1')}/documents.parquet")
+    measured = docs.select("source", "lang", topic_of(F.col("text"), TOPICS).alias("topic"),
+                           token_estimate(F.col("text")).alias("tokens")).cache()
+    names = ["source", "lang", "topic"]
+    targets, sample = tempered_targets(measured, names, keep=0.8), mix(docs).select(*names, "tokens").cache()
+    kept = sample.agg(F.sum("tokens")).first()[0]
+    assert abs(kept / measured.agg(F.sum("tokens")).first()[0] - 0.8) < 0.02
+    for name in names:
+        before = {r[0]: r[1] for r in measured.groupBy(F.coalesce(name, F.lit("*"))).agg(F.sum("tokens")).collect()}
+        got = {r[0]: r[1] / kept for r in sample.groupBy(F.coalesce(name, F.lit("*"))).agg(F.sum("tokens")).collect()}
+        assert all(abs(got[c] - share) < 0.01 for c, share in targets[name].items()), (name, got, targets[name])
+        largest = max(before, key=before.get)
+        assert targets[name][largest] < before[largest] / sum(before.values())
