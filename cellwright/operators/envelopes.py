@@ -76,15 +76,16 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
     (map of column name to string value) and ``reject_reason``; accepted rows
     have a null reason, rejected rows null envelope fields. ``json_filename`` and
     ``json_tablename`` keep the string fields of any parsable message, and
-    ``data_keys`` the keys of its data object, for diagnosing rejects. Each
-    message is parsed once, in one expression, however many filters read it.
+    ``data_keys`` the keys of its data object, for diagnosing rejects. The verdict
+    is a generated column: filters on it stay above, so each message is parsed once,
+    however many columns and filters read it.
     """
     text = utf8_text(F.col("value"))
     verdict = let(json_object(text), _verdict)
     reason = (F.when(F.col("value").isNull(), F.lit(REJECT_NULL))
               .when(text.isNull(), F.lit(REJECT_UTF8))
               .otherwise(F.col("_v.reason")))
-    parsed = messages.withColumn("_v", verdict).withColumn("reject_reason", reason)
+    parsed = messages.select("*", F.explode(F.array(verdict)).alias("_v")).withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
     return parsed.withColumns({
         "filename": F.when(ok, F.col("_v.json_filename")),

@@ -32,8 +32,8 @@ def scan_lines(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its status: blank, a reject reason, or publishable with its row key.
 
-    Status and row key come from one expression that parses the line once, so
-    filters on the status do not repeat the parse.
+    Status and row key come from one generated column: filters on the status stay
+    above it, so each line is parsed once.
     """
     stripped = lines.select("filename", "line_no", strip_unicode(F.col("line")).alias("line"))
 
@@ -50,7 +50,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                   lambda obj: let(as_object_map(field(obj, "data")),
                                   lambda data: with_data(data, obj)))
     blank = F.struct(F.lit(LINE_BLANK).alias("status"), F.lit(None).cast("string").alias("rowkey"))
-    classified = stripped.withColumn("_v", F.when(F.col("line") == "", blank).otherwise(verdict))
+    classified = stripped.select("*", F.explode(F.array(F.when(F.col("line") == "", blank).otherwise(verdict))).alias("_v"))
     return classified.select("filename", "line_no", "line", F.col("_v.status").alias("status"),
                              F.col("_v.rowkey").alias("rowkey"))
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from cellwright.functions.rowkeys import rowkey_time
 from cellwright.operators.cells import silent_seconds
+from cellwright.operators.envelopes import envelope_cells, parse_envelopes
 from cellwright.plans import queries
+from cellwright.sources.tables import read_table
 from tests.conftest import table_folder
 
 HOUR = datetime.timedelta(hours=1)
@@ -63,3 +65,16 @@ def test_drift_compares_with_the_past_only(spark):
     got = {tuple(r)[:4]: tuple(r)[5:] for r in queries.vibration_drift(spark, folder).collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k]) if want[k][1] is not None else got[k] == want[k] for k in want)
+
+
+def test_silent_hours_parse_each_message_once(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(value):
+        parsed.add(1)
+        return value
+
+    messages = read_table(spark, table_folder("sf0.001"), "sensor_messages").repartition(4)
+    silent_seconds(envelope_cells(parse_envelopes(messages.withColumn("value", counted("value"))))).collect()
+    assert parsed.value == messages.count()
