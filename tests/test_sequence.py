@@ -11,7 +11,8 @@ from cellwright.functions.text import drop_trailing_cr
 from cellwright.operators.envelopes import TABLE_NAME_PATTERN
 from cellwright.operators.sequence import dense_sequence
 from cellwright.plans import queries
-from cellwright.sources.tables import MESSAGE_SCHEMA, stream_table
+from cellwright.sources.tables import MESSAGE_SCHEMA, read_table, stream_table
+from cellwright.streaming.behavior_ingest import BehaviorIngest
 from tests.conftest import table_folder
 
 
@@ -28,6 +29,26 @@ def test_numbers_are_dense_and_ordered_at_any_size(spark):
         previous = row.high
 
 
+def test_copies_go_in_the_sort_that_numbers_rows(spark):
+    rows = spark.range(10).selectExpr("'t' topic", "id offset", "uuid() value")
+    plan = dense_sequence(rows, ["topic", "offset"], dedupe=True)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+
+
+def test_ingest_reads_payloads_twice_at_most(spark, scratch_dir):
+    """Once for the accepted messages and once for the rejected ones."""
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(value):
+        parsed.add(1)
+        return value
+
+    messages = read_table(spark, table_folder("sf0.001"), "behavior_messages")
+    BehaviorIngest(scratch_dir).process_batch(messages.withColumn("value", counted("value")), 0)
+    assert parsed.value <= 2 * messages.count()
+
+
 def test_behavior_ingest_keeps_every_message(spark):
     folder = table_folder("sf0.01")
     accepted = queries.behavior_parse(spark, folder).where("reject_reason is null").count()
