@@ -35,6 +35,12 @@ def test_copies_go_in_the_sort_that_numbers_rows(spark):
     assert "SortAggregate" not in plan
 
 
+def test_partitions_to_sort_are_not_joined(spark):
+    rows = spark.range(10).selectExpr("id offset", "uuid() value")
+    plan = dense_sequence(rows, ["offset"])._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
 def test_ingest_reads_payloads_twice_at_most(spark, scratch_dir):
     """Once for the accepted messages and once for the rejected ones."""
     parsed = spark.sparkContext.accumulator(0)
