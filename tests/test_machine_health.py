@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellwright.functions.rowkeys import rowkey_time
 from cellwright.operators.cells import silent_seconds
 from cellwright.operators.envelopes import envelope_cells, parse_envelopes
+from cellwright.operators.files import classify_lines, manifest
 from cellwright.plans import queries
 from cellwright.sources.tables import read_table
 from tests.conftest import table_folder
@@ -78,3 +79,9 @@ def test_silent_hours_parse_each_message_once(spark):
     messages = read_table(spark, table_folder("sf0.001"), "sensor_messages").repartition(4)
     silent_seconds(envelope_cells(parse_envelopes(messages.withColumn("value", counted("value"))))).collect()
     assert parsed.value == messages.count()
+
+
+def test_sensor_file_lines_are_parsed_once(spark):
+    lines = read_table(spark, table_folder("sf0.001"), "sensor_file_lines")
+    plan = manifest(classify_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
