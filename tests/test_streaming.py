@@ -1,5 +1,6 @@
 """Stream jobs: results do not depend on batch boundaries, replays or restarts."""
 
+import glob
 import os
 import time
 
@@ -77,6 +78,16 @@ def test_behavior_ingest_replayed_batch_changes_nothing(spark, scratch_dir):
     assert spark_rows(job.user_activity(spark)) == want
 
 
+def test_only_cell_columns_that_repeat_get_a_dictionary(spark, scratch_dir):
+    messages = spark.read.parquet(os.path.join(table_folder("sf0.001"), "behavior_messages.parquet"))
+    job = BehaviorIngest(os.path.join(scratch_dir, "tables"))
+    job.process_batch(messages, 0)
+    part = pq.ParquetFile(glob.glob(os.path.join(job.stored("cells").folder((0, 0)), "*.parquet"))[0]).metadata.row_group(0)
+    columns = [part.column(i) for i in range(part.num_columns)]
+    plain = {c.path_in_schema for c in columns if not any("DICTIONARY" in e for e in c.encodings)}
+    assert plain == {"offset", "rowkey", "value", "version"}
+
+
 def test_behavior_ingest_resumes_after_restart(spark, scratch_dir):
     source = os.path.join(scratch_dir, "in")
     data = pq.read_table(os.path.join(table_folder("sf0.001"), "behavior_messages.parquet"))
