@@ -26,9 +26,17 @@ def json_object(text: Column) -> Column:
 
     Standard JSON only (no NaN, comments, single quotes or raw control characters);
     a repeated key keeps its last value (see ``cellwright.session``).
+
+    A text without ``]`` cannot close an array around it, so one parse of ``[text]``
+    shows whether it is complete. Only other texts need the check by further parses.
     """
-    is_object = strip_ascii_space(text).startswith("{")
-    return F.when(is_object & is_complete_json(text), F.try_parse_json(text))
+    def only_element(array):
+        return F.when(F.variant_get(array, "$[1]", "variant").isNull(), F.variant_get(array, "$[0]", "variant"))
+
+    in_array = let(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), only_element)
+    return F.when(strip_ascii_space(text).startswith("{"),
+                  F.when(~F.contains(text, F.lit("]")), in_array)
+                  .when(is_complete_json(text), F.try_parse_json(text)))
 
 
 def json_type(value: Column) -> Column:

@@ -31,9 +31,8 @@ REJECT_TABLE = "bad_table"
 TABLE_NAME_PATTERN = r"^([A-Za-z0-9_]+:)?[A-Za-z0-9_][A-Za-z0-9_.-]*\z"
 
 
-def _valid_column_name(name):
-    parts = F.split(name, ":", -1)
-    return (F.size(parts) == 2) & (F.get(parts, 0) != "")
+# A family, one colon and a qualifier, which may be empty.
+COLUMN_NAME_PATTERN = r"^[^:]+:[^:]*\z"
 
 
 def _verdict(obj):
@@ -42,15 +41,13 @@ def _verdict(obj):
     Fields: json_filename, json_tablename (string fields of any parsable message),
     data_keys, reason (JSON-level reject reason or null), rowkey, cells, columns.
     """
-    filename = string_field(obj, "filename")
-    tablename = string_field(obj, "tablename")
-
-    def with_data(data):
+    def with_data(data, filename, tablename):
         rowkey = F.get(F.map_keys(data), 0)
+        value = F.try_element_at(data, rowkey)
 
         def with_row(row):
             cells_ok = (row.isNotNull() & all_strings(row)
-                        & F.forall(F.map_keys(row), _valid_column_name))
+                        & F.forall(F.map_keys(row), lambda name: name.rlike(COLUMN_NAME_PATTERN)))
             reason = (F.when(obj.isNull(), F.lit(REJECT_JSON))
                       .when(filename.isNull() | tablename.isNull() | data.isNull(),
                             F.lit(REJECT_MISSING))
@@ -61,12 +58,13 @@ def _verdict(obj):
                 filename.alias("json_filename"), tablename.alias("json_tablename"),
                 F.map_keys(data).alias("data_keys"), reason.alias("reason"),
                 rowkey.alias("rowkey"), F.size(row).cast("int").alias("cells"),
-                F.transform_values(row, lambda _, v: F.variant_get(v, "$", "string"))
-                .alias("columns"))
+                F.try_variant_get(value, "$", "map<string,string>").alias("columns"))
 
-        return let(as_object_map(F.try_element_at(data, rowkey)), with_row)
+        return let(as_object_map(value), with_row)
 
-    return let(as_object_map(field(obj, "data")), with_data)
+    return let(as_object_map(field(obj, "data")), lambda data: let(
+        string_field(obj, "filename"), lambda filename: let(
+            string_field(obj, "tablename"), lambda tablename: with_data(data, filename, tablename))))
 
 
 def parse_envelopes(messages: DataFrame) -> DataFrame:

@@ -42,9 +42,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                   .when(data.isNull(), F.lit(REJECT_NO_DATA))
                   .when(F.size(data) == 0, F.lit(REJECT_EMPTY_DATA))
                   .otherwise(F.lit(LINE_PUBLISHABLE)))
-        return F.struct(status.alias("status"),
-                        F.when(status == LINE_PUBLISHABLE, first_data_key(F.col("line")))
-                        .alias("rowkey"))
+        # Only several keys need another look at the text, for their order.
+        first = F.when(F.size(data) == 1, F.get(F.map_keys(data), 0)).when(F.size(data) > 1, first_data_key(F.col("line")))
+        return F.struct(status.alias("status"), first.alias("rowkey"))
 
     verdict = let(json_object(F.col("line")),
                   lambda obj: let(as_object_map(field(obj, "data")),

@@ -52,13 +52,14 @@ class CellStore:
         if not self.puts.written(cells.sparkSession):
             unset = [F.lit(None).cast(kind).alias(name) for name, kind in (
                 field.split() for field in PUTS.split(", ")[6:])]
-            self.puts.write(newest_puts(cells.select(*CELL_KEY, "value", "version", *unset)), 0)
+            self.puts.write(self.puts.gathered(newest_puts(cells.select(*CELL_KEY, "value", "version", *unset))), 0)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         ensure_settings(batch.sparkSession)
         envelopes = parse_envelopes(batch).persist()
         try:
-            self.puts.write(newest_puts(publish_version(envelope_cells(envelopes))), batch_id + 1)
+            puts = newest_puts(publish_version(envelope_cells(envelopes)))
+            self.puts.write(self.puts.gathered(puts), batch_id + 1)
             self.rejected.write(envelopes.where(F.col("reject_reason").isNotNull()).dropDuplicates(COORDINATES), batch_id)
         finally:
             envelopes.unpersist()

@@ -73,7 +73,8 @@ class SensorIngest:
     def table(self, name: str) -> BatchTable:
         """One of the job's tables: cells, rejects, acks, received, status or progress."""
         schema, options = {
-            "cells": (CELLS_SCHEMA, {"partition_by": ("tablename",), "sort_by": ("rowkey",), "merge": merge_cells}),
+            "cells": (CELLS_SCHEMA, {"partition_by": ("tablename",), "sort_by": ("rowkey",), "merge": merge_cells,
+                                     "varied": ("offset", "rowkey", "value")}),
             "rejects": (REJECTS_SCHEMA, {}), "acks": (ACKS_SCHEMA, {}), "progress": (PROGRESS_SCHEMA, {}),
             "received": (RECEIVED_SCHEMA, {"merge": merge_received, "sort_by": ("filename",)}),
             "status": (STATUS_SCHEMA, {"merge": merge_status})}[name]
@@ -88,7 +89,8 @@ class SensorIngest:
         try:
             # Totals are counted while the rows are written.
             written, refused = Observation(), Observation()
-            cells = envelope_cells(envelopes).withColumn("batch_id", bid)
+            # Envelopes are fewer than their cells, so they are the ones to gather by table.
+            cells = envelope_cells(self.table("cells").gathered(accepted(envelopes))).withColumn("batch_id", bid)
             self.table("cells").write(cells.observe(written, F.count(F.lit(1)).alias("n")), batch_id)
             rejects = envelopes.where(F.col("reject_reason").isNotNull())
             if repeated:  # a message delivered again is rejected only once

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellwright.functions.ids import encode_id, whole_number
+from cellwright.functions.json import json_object
 from cellwright.functions.rowkeys import salted_rowkey
 from cellwright.operators import behavior, bulk, cells, envelopes, scanned
 from cellwright.operators import recommend as rec
@@ -228,3 +229,10 @@ def test_envelope_build_repeated_names_and_whole_table(spark):
     built = {(r.tablename, r.rowkey): json.loads(r.envelope)
              for r in queries.envelope_build(spark, folder).collect()}
     assert built == {k: {"data": {k[1]: v}} for k, v in want.items()}
+
+
+def test_json_object_must_be_the_whole_text(spark):
+    whole = ['{}', ' {"a":1} ', '{"a":[1]}', '{"a":"]"}']
+    more = ['{"a":1} x', '{"a":1},null', '{"a":1},{}', '{"a":1}]', '{"a":1}],[1', '{"a":[1]},2', '{"a":1}}', '{"a":', '[{}]']
+    rows = spark.createDataFrame([(t,) for t in whole + more], "text string")
+    assert {r.text for r in rows.where(json_object(F.col("text")).isNotNull()).collect()} == set(whole)

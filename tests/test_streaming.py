@@ -152,6 +152,17 @@ def test_progress_counts_what_is_written(spark, scratch_dir, capsys):
     assert f"batch 0: {cells} cells written, {rejects} messages rejected" in capsys.readouterr().out
 
 
+def test_each_table_of_a_batch_has_one_file(spark, scratch_dir):
+    """However many tasks read the messages, or files would grow with tables times tasks."""
+    folder = table_folder("sf0.001")
+    registry = os.path.join(scratch_dir, "registry")
+    queries._register_listed_files(spark, folder, registry)
+    job = SensorIngest(os.path.join(scratch_dir, "tables"), registry)
+    job.process_batch(spark.read.parquet(os.path.join(folder, "sensor_messages.parquet")), 0)
+    files = glob.glob(os.path.join(job.table("cells").folder((0, 0)), "tablename=*", "*.parquet"))
+    assert len(files) == len({os.path.dirname(f) for f in files}) > 1
+
+
 def test_sensor_ingest_replayed_batch_changes_nothing(spark, scratch_dir):
     folder = table_folder("sf0.001")
     source = split_messages("sensor_messages", os.path.join(scratch_dir, "in"), 2)
